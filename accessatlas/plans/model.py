@@ -9,6 +9,7 @@ group closure, whose rounds are materialized as they are found.
 
 from __future__ import annotations
 
+import os
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
@@ -17,7 +18,14 @@ from pyspark.sql import functions as F
 from accessatlas.functions.scales import BROAD_GROUP_THRESHOLD
 from accessatlas.operators import extraction, gold, groups, paths, silver
 from accessatlas.session import apply_runtime_conf
-from accessatlas.sources.raw import read_raw
+from accessatlas.sources.raw import read_raw, table_path
+from accessatlas.sources.store import materialize
+
+# Materialized group closures shared by the models of one session, keyed by
+# the application, the data folder and the member listing file's identity.
+# The closure is the one iterative job of the model; every report built on
+# the same landed data reuses its result instead of rerunning the rounds.
+_CLOSURES: dict[tuple, DataFrame] = {}
 
 
 class AccessModel:
@@ -25,11 +33,17 @@ class AccessModel:
 
     def __init__(self, spark: SparkSession, data_dir: str,
                  broad_group_threshold: int = BROAD_GROUP_THRESHOLD,
-                 raw: dict[str, DataFrame] | None = None):
+                 raw: dict[str, DataFrame] | None = None,
+                 tables: dict[str, DataFrame] | None = None):
+        """``raw`` replaces raw tables (for example one day of the landed
+        store); ``tables`` replaces derived tables by property name (for
+        example silver tables read back from the snapshot store)."""
         self.spark = spark
         self.data_dir = data_dir
         self.threshold = broad_group_threshold
         self._raw = dict(raw or {})
+        self._shared = not raw and not tables
+        self.__dict__.update(tables or {})
         apply_runtime_conf(spark)
 
     def raw(self, name: str) -> DataFrame:
@@ -50,17 +64,23 @@ class AccessModel:
     def silver_workspace_roles(self) -> DataFrame:
         return silver.silver_workspace_roles(self.raw("workspace_access"))
 
+    @cached_property
+    def scan_elements(self) -> DataFrame:
+        """Item elements of the latest scans, parsed once for three tables."""
+        return silver.scan_item_elements(self.raw("scanner_payload"))
+
     @cached_property
     def silver_items(self) -> DataFrame:
-        return silver.silver_items(self.raw("scanner_payload"))
+        return silver.silver_items(self.raw("scanner_payload"), self.scan_elements)
 
     @cached_property
     def silver_item_permissions(self) -> DataFrame:
-        return silver.silver_item_permissions(self.raw("scanner_payload"))
+        return silver.silver_item_permissions(self.raw("scanner_payload"), self.scan_elements)
 
     @cached_property
     def silver_rls_members(self) -> DataFrame:
-        return silver.silver_rls_members(self.raw("scanner_payload"), self.raw("model_security"))
+        return silver.silver_rls_members(self.raw("scanner_payload"), self.raw("model_security"),
+                                         self.scan_elements)
 
     @cached_property
     def silver_onelake_coverage(self) -> DataFrame:
@@ -114,7 +134,25 @@ class AccessModel:
 
     @cached_property
     def group_closure(self) -> DataFrame:
-        return groups.group_closure(self.silver_group_members)
+        key = self._closure_key()
+        if key is not None and key in _CLOSURES:
+            return _CLOSURES[key]
+        closure = materialize(groups.group_closure(self.silver_group_members))
+        if key is not None:
+            _CLOSURES[key] = closure
+        return closure
+
+    def _closure_key(self) -> tuple | None:
+        if not self._shared:
+            return None
+        path = table_path(self.data_dir, "member_pages")
+        try:
+            info = os.stat(path)
+            stamp = (info.st_size, info.st_mtime_ns)
+        except OSError:
+            stamp = None
+        return (self.spark.sparkContext.applicationId, os.path.abspath(self.data_dir), stamp,
+                self.threshold)
 
     @cached_property
     def group_nesting_cycles(self) -> DataFrame:

@@ -12,7 +12,10 @@ DEFAULT_CONF = {
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.sources.partitionOverwriteMode": "dynamic",
+    # Stored tables are partitioned by snapshot_date text; keep it text.
+    "spark.sql.sources.partitionColumnTypeInference.enabled": "false",
     "spark.ui.enabled": "false",
+    "spark.ui.showConsoleProgress": "false",
 }
 
 
@@ -32,7 +35,8 @@ def build_session(master: str | None = None, app_name: str = "accessatlas",
 def apply_runtime_conf(spark: SparkSession) -> None:
     """Apply the runtime-settable part of DEFAULT_CONF to an existing session."""
     for key in ("spark.sql.session.timeZone",
-                "spark.sql.sources.partitionOverwriteMode"):
+                "spark.sql.sources.partitionOverwriteMode",
+                "spark.sql.sources.partitionColumnTypeInference.enabled"):
         spark.conf.set(key, DEFAULT_CONF[key])
 
 

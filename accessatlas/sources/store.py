@@ -55,25 +55,30 @@ def write_whole(df: DataFrame, root: str, table: str) -> None:
     df.write.mode("overwrite").parquet(store_path(root, table))
 
 
-def replace_day(df: DataFrame, root: str, table: str, day: str, schema: StructType) -> int:
-    """Store ``df`` as the rows of ``day``; an empty result clears that day.
+def replace_day(df: DataFrame, root: str, table: str, day: str) -> int:
+    """Store ``df`` as the rows of ``day``, replacing that day only.
 
-    Dynamic overwrite cannot clear a day by writing nothing, so an empty day
-    is stored as an empty partition file that still carries the schema.
-    Returns the rows stored for the day.
+    Dynamic overwrite leaves a partition alone when no row is written to it,
+    so an empty result clears the day by overwriting the day's folder with
+    an empty file that still carries the schema. Returns the rows stored.
     """
     day_rows = df.where(F.col("snapshot_date") == day)
     write_days(day_rows, root, table)
-    stored = read_day(df.sparkSession, root, table, day, schema)
-    n = stored.count()
-    if n == 0:
-        # Nothing was written for the day: drop stale rows of an earlier run
-        # by rewriting the partition with zero rows.
-        empty = df.sparkSession.createDataFrame([], df.schema)
-        (empty.withColumn("snapshot_date", F.lit(day))
-         .write.mode("overwrite").parquet(
-             f"{store_path(root, table)}/snapshot_date={day}"))
-    return n
+    spark = df.sparkSession
+    stored = read_day(spark, root, table, day, df.schema).count()
+    if stored == 0:
+        empty = spark.createDataFrame([], df.schema).drop("snapshot_date")
+        empty.write.mode("overwrite").parquet(f"{store_path(root, table)}/snapshot_date={day}")
+    return stored
+
+
+def stored_days(spark: SparkSession, root: str, table: str) -> list[str]:
+    """Days present in a stored table (read from partition folders only)."""
+    try:
+        df = spark.read.parquet(store_path(root, table))
+    except AnalysisException:
+        return []
+    return sorted(r[0] for r in df.select("snapshot_date").distinct().collect())
 
 
 def read_table(spark: SparkSession, root: str, table: str, schema: StructType | None = None) -> DataFrame:
