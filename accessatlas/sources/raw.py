@@ -160,16 +160,17 @@ def order_key(parts: Iterable[tuple[Column, bool]]) -> list[Column]:
 def keep_first(df: DataFrame, keys: Sequence[str], order: Sequence[tuple[Column, bool]],
                columns: Sequence[str]) -> DataFrame:
     """One row per key: the first under ``order`` (NULLs last), ties broken
-    by the remaining columns so the survivor never depends on row order.
+    by the remaining columns in order (NULLs last), so the survivor never
+    depends on row order.
 
     A single ``min(struct)`` aggregate: partial aggregation runs before the
     shuffle, so a key holding a large share of the rows still costs one
     small record per map task.
     """
     rest = [c for c in columns if c not in keys]
-    packed = F.struct(*order_key(order), *[F.col(c).isNull().alias(f"_rn_{c}") for c in rest],
-                      *[F.col(c).alias(c) for c in rest])
-    out = df.groupBy(*keys).agg(F.min(packed).alias("_first"))
+    tie_break = [(F.col(c), True) for c in rest]
+    packed = F.struct(*order_key([*order, *tie_break]))
+    out = df.groupBy(*keys).agg(F.min(F.struct(packed.alias("_k"), *[F.col(c) for c in rest])).alias("_first"))
     return out.select(*keys, *[F.col("_first")[c].alias(c) for c in rest])
 
 
