@@ -28,6 +28,7 @@ from accessatlas.functions.scales import (
     WORKSPACE_ROLE,
     level_name,
 )
+from accessatlas.operators.gold import UNKNOWN_PRINCIPAL, UNKNOWN_WORKSPACE
 
 PATH_KEY = ["snapshot_date", "principal_id", "item_id", "grant_source", "granted_via_id",
             "is_via_group", "permission_level"]
@@ -42,31 +43,57 @@ def _q(col: Column) -> Column:
     return F.concat(F.lit("'"), col, F.lit("'"))
 
 
-def item_scope(items: DataFrame, items_by_day: DataFrame) -> DataFrame:
-    """Items of the day with the names the route text shows."""
-    names = items_by_day.select("snapshot_date", "item_id", F.col("workspace_name").alias("ws_name"))
+def item_scope(items: DataFrame, workspaces: DataFrame) -> DataFrame:
+    """Items of the day with the names the route text shows: the item's
+    workspace name that day, '(unknown)' when the workspace is not listed."""
+    names = workspaces.select("snapshot_date", "workspace_id", F.col("workspace_name").alias("_wn"),
+                              F.lit(True).alias("_listed"))
     return (items.select("snapshot_date", "item_id", "workspace_id", "item_type", "item_name")
-            .join(names, ["snapshot_date", "item_id"], "left"))
+            .join(names, ["snapshot_date", "workspace_id"], "left")
+            .select("snapshot_date", "item_id", "workspace_id", "item_type", "item_name",
+                    F.when(F.col("_listed"), F.col("_wn")).otherwise(F.lit(UNKNOWN_WORKSPACE)).alias("ws_name")))
 
 
-def route_rows(items: DataFrame, items_by_day: DataFrame, workspace_roles: DataFrame,
+def group_names(resolved: DataFrame, workspace_roles: DataFrame, item_permissions: DataFrame) -> DataFrame:
+    """Display name per principal and day as the principal dimension gives it:
+    the directory's name, else the smallest name a grant row carries, else
+    '(unknown principal)'.
+
+    Every grant holder is referenced by the grants it holds, so each holder
+    has a principal row that day; this frame needs only the directory and the
+    grant rows, not the full principal dimension.
+    """
+    hints = (workspace_roles.select("snapshot_date", "principal_id", "principal_name")
+             .unionByName(item_permissions.select("snapshot_date", "principal_id", "principal_name"))
+             .where(F.col("principal_id").isNotNull())
+             .groupBy("snapshot_date", "principal_id").agg(F.min("principal_name").alias("_hint")))
+    directory = resolved.select("snapshot_date", "principal_id", F.col("display_name").alias("_dir"))
+    return (hints.join(directory, ["snapshot_date", "principal_id"], "full_outer")
+            .select("snapshot_date", "principal_id",
+                    F.coalesce("_dir", "_hint", F.lit(UNKNOWN_PRINCIPAL)).alias("display_name")))
+
+
+def route_rows(items: DataFrame, workspaces: DataFrame, workspace_roles: DataFrame,
                item_permissions: DataFrame, onelake_roles: DataFrame, onelake_members: DataFrame,
-               bridge: DataFrame, principals_by_day: DataFrame) -> DataFrame:
-    """All route rows A-F before de-duplication, with their route text."""
-    scope = item_scope(items, items_by_day)
+               bridge: DataFrame, names: DataFrame) -> DataFrame:
+    """All route rows A-F before de-duplication, with their route text.
+
+    ``names`` gives each group's display name per day (``group_names``).
+    """
+    scope = item_scope(items, workspaces)
     item_tail = F.concat(F.lit(" -> "), F.col("item_type"), F.lit(" "), _q(F.col("item_name")))
 
     members = bridge.select("snapshot_date", F.col("group_id").alias("_group"),
                             F.col("principal_id").alias("_member"))
-    group_names = principals_by_day.select("snapshot_date", F.col("principal_id").alias("_group"),
-                                           F.col("display_name").alias("_group_name"))
+    holder_names = names.select("snapshot_date", F.col("principal_id").alias("_group"),
+                                F.col("display_name").alias("_group_name"))
 
     def expand(holders: DataFrame) -> DataFrame:
         """Members of holder groups in place of the holder, with the group's name."""
         return (holders.join(members, (holders["snapshot_date"] == members["snapshot_date"])
                              & (holders["principal_id"] == members["_group"]))
                 .drop(members["snapshot_date"])
-                .join(group_names, ["snapshot_date", "_group"], "left")
+                .join(holder_names, ["snapshot_date", "_group"], "left")
                 .withColumn("principal_id", F.col("_member")))
 
     def group_prefix() -> Column:

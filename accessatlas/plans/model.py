@@ -222,12 +222,21 @@ class AccessModel:
         return gold.principal_rule_counts(self.fact_data_security)
 
     # -- paths -----------------------------------------------------------
+    @cached_property
+    def resolved_principals(self) -> DataFrame:
+        return silver.resolved_principals(self.raw("directory_objects"))
+
+    @cached_property
+    def group_names(self) -> DataFrame:
+        return paths.group_names(self.resolved_principals, self.silver_workspace_roles,
+                                 self.silver_item_permissions)
+
     @cached_property
     def route_rows(self) -> DataFrame:
         return paths.route_rows(
-            self.silver_items, self.items_by_day, self.fact_workspace_role,
+            self.silver_items, self.silver_workspaces, self.fact_workspace_role,
             self.fact_item_permission, self.silver_onelake_roles, self.silver_onelake_members,
-            self.bridge_group_membership, self.principals_by_day)
+            self.bridge_group_membership, self.group_names)
 
     @cached_property
     def path_rows(self) -> DataFrame:
