@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from accessatlas.functions.scales import ONELAKE_ROLE, RISK_FLAGS, level_name
 from accessatlas.operators.gold import UNKNOWN_PRINCIPAL, UNKNOWN_WORKSPACE
-from accessatlas.operators.paths import PAIR_KEY, PATH_KEY
+from accessatlas.operators.paths import PAIR_KEY, PATH_KEY, path_join
 from accessatlas.operators.topk import at_least_kth_largest, top_k_per_group
 
 # ---------------------------------------------------------------------------
@@ -123,12 +123,14 @@ def choose(rows: DataFrame, day: DataFrame, key: str, given: str | None) -> Data
     return best.select(F.col("_b.d").alias("snapshot_date"), F.col("_b.k").alias(key))
 
 
-def principal_360(paths: DataFrame, flags: DataFrame, dim_item: DataFrame, dim_workspace: DataFrame,
+def principal_360(paths: DataFrame, flagged: DataFrame, dim_item: DataFrame, dim_workspace: DataFrame,
                   principal: str | None = None, day: str | None = None) -> DataFrame:
-    """Everything one identity reaches on one day, path by path."""
+    """Everything one identity reaches on one day, path by path.
+
+    ``flagged`` are the flagged paths keeping workspace_id and granted_via_name.
+    """
     chosen = F.broadcast(choose(paths, day_param(paths, day), "principal_id", principal))
-    rows = (flags.join(chosen, ["snapshot_date", "principal_id"])
-            .join(paths.select(*PATH_KEY, "workspace_id", "granted_via_name"), PATH_KEY))
+    rows = flagged.drop("item_type").join(chosen, ["snapshot_date", "principal_id"])
     items = dim_item.select("item_id", "item_name", "item_type")
     ws = dim_workspace.select("workspace_id", F.col("workspace_name").alias("_ws"))
     return (rows.join(items, ["item_id"], "left").join(ws, ["workspace_id"], "left")
@@ -241,23 +243,20 @@ PANE_FILTERS = ("principal_id", "principal_type", "principal_name", "item_id", "
                 "is_via_group", "restricted")
 
 
-def filter_access_paths(flags: DataFrame, paths: DataFrame, dim_principal: DataFrame, dim_item: DataFrame,
+def filter_access_paths(flagged: DataFrame, dim_principal: DataFrame, dim_item: DataFrame,
                         dim_workspace: DataFrame, filters: Mapping[str, object] | None = None) -> DataFrame:
     """Path keys that satisfy every given pane filter (absent filters hold).
 
-    A dimension is joined only when a filter on it is given, so an unfiltered
-    call is a plain projection and unmatched paths survive unfiltered
-    dimensions.
+    ``flagged`` are the flagged paths keeping workspace_id. A dimension is
+    joined only when a filter on it is given, so an unfiltered call is a
+    plain projection and unmatched paths survive unfiltered dimensions.
     """
     filters = dict(filters or {})
     unknown = set(filters) - set(PANE_FILTERS)
     if unknown:
         raise ValueError(f"unknown filters: {sorted(unknown)}")
-    rows = flags
+    rows = flagged
     conds: list[Column] = []
-    if any(k in filters for k in ("workspace_id", "capacity_id", "item_type")):
-        rows = rows.join(paths.select(*PATH_KEY, "workspace_id", F.col("item_type").alias("_path_item_type")),
-                         PATH_KEY)
     if any(k in filters for k in ("principal_type", "principal_name")):
         rows = rows.join(dim_principal.select("principal_id", F.col("principal_type").alias("_ptype"),
                                               F.col("display_name").alias("_pname")), ["principal_id"])
@@ -300,13 +299,13 @@ def filter_access_paths(flags: DataFrame, paths: DataFrame, dim_principal: DataF
     return rows.select(*PATH_KEY)
 
 
-def collapse_access_rows(texts: DataFrame, flags: DataFrame, paths: DataFrame) -> DataFrame:
+def collapse_access_rows(texts: DataFrame, flagged: DataFrame) -> DataFrame:
     """One display row per principal, item and day; routes conserved.
 
-    The lists collected per pair are bounded by the routes of one pair.
+    ``flagged`` are the flagged paths keeping granted_via_name. The lists
+    collected per pair are bounded by the routes of one pair.
     """
-    rows = (texts.join(flags.select(*PATH_KEY, "risk_flags", "data_plane_restricted"), PATH_KEY)
-            .join(paths.select(*PATH_KEY, "granted_via_name"), PATH_KEY))
+    rows = path_join(texts, flagged.select(*PATH_KEY, "risk_flags", "data_plane_restricted", "granted_via_name"))
     agg = rows.groupBy(*PAIR_KEY).agg(
         F.array_sort(F.collect_set(F.col("permission_level"))).alias("_levels"),
         F.count(F.lit(1)).alias("routes"),

@@ -38,6 +38,24 @@ ROUTE_COLUMNS = ["snapshot_date", "principal_id", "item_id", "workspace_id", "it
 PAIR_KEY = ["snapshot_date", "principal_id", "item_id"]
 
 
+def path_join(left: DataFrame, right: DataFrame, how: str = "inner",
+              key: list[str] | None = None) -> DataFrame:
+    """Join two path-grain frames on the path key, NULL-safe.
+
+    The route id is NULL on direct routes, so a plain equi-join on the key
+    would drop them; ``<=>`` keeps them and is still planned as a hash or
+    sort-merge join.
+    """
+    key = key or PATH_KEY
+    renamed = right.select(*[F.col(c).alias(f"_r_{c}") for c in key],
+                           *[c for c in right.columns if c not in key])
+    cond = None
+    for c in key:
+        part = left[c].eqNullSafe(renamed[f"_r_{c}"])
+        cond = part if cond is None else cond & part
+    return left.join(renamed, cond, how).drop(*[f"_r_{c}" for c in key])
+
+
 def _q(col: Column) -> Column:
     """A name in single quotes (NULL stays NULL)."""
     return F.concat(F.lit("'"), col, F.lit("'"))
@@ -280,7 +298,7 @@ def fact_effective_access(texts: DataFrame, flagged: DataFrame) -> DataFrame:
     ``flagged`` is ``path_risk_flags`` keeping workspace_id, item_type and
     granted_via_name.
     """
-    return (texts.join(flagged, PATH_KEY)
+    return (path_join(texts, flagged)
             .select("snapshot_date", "principal_id", "item_id", "workspace_id", "item_type",
                     "grant_source", "granted_via_id", "granted_via_name", "is_via_group",
                     (~F.col("is_via_group")).alias("is_direct"), "permission_level",

@@ -264,7 +264,7 @@ def new_risk_exposures(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def overview_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
     m = _m(spark, data_dir)
-    return kpis.overview_kpis(m.path_risk_flags, m.access_paths)
+    return kpis.overview_kpis(m.flagged_paths)
 
 
 def risk_flag_counts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -406,7 +406,7 @@ def approx_path_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
 def principal_360(spark: SparkSession, data_dir: str, principal: str | None = None,
                   day: str | None = None) -> DataFrame:
     m = _m(spark, data_dir)
-    return panes.principal_360(m.access_paths, m.path_risk_flags, m.dim_item, m.dim_workspace, principal, day)
+    return panes.principal_360(m.access_paths, m.flagged_paths, m.dim_item, m.dim_workspace, principal, day)
 
 
 def item_360(spark: SparkSession, data_dir: str, item: str | None = None, day: str | None = None) -> DataFrame:
@@ -434,13 +434,12 @@ def access_graph_links(spark: SparkSession, data_dir: str) -> DataFrame:
 def filter_access_paths(spark: SparkSession, data_dir: str,
                         filters: Mapping[str, object] | None = None) -> DataFrame:
     m = _m(spark, data_dir)
-    return panes.filter_access_paths(m.path_risk_flags, m.access_paths, m.dim_principal, m.dim_item,
-                                     m.dim_workspace, filters)
+    return panes.filter_access_paths(m.flagged_paths, m.dim_principal, m.dim_item, m.dim_workspace, filters)
 
 
 def collapse_access_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     m = _m(spark, data_dir)
-    return panes.collapse_access_rows(m.access_path_text, m.path_risk_flags, m.access_paths)
+    return panes.collapse_access_rows(m.access_path_text, m.flagged_paths)
 
 
 def group_roster(spark: SparkSession, data_dir: str, group: str | None = None,
