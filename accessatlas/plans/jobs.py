@@ -20,7 +20,7 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import IntegerType, StringType, StructField, StructType
 
 from accessatlas.operators import changes, gold, health, validation
 from accessatlas.plans.model import AccessModel
@@ -30,20 +30,28 @@ from accessatlas.sources.raw import COPY_COLUMNS, RAW_TABLES, latest_landing, ra
 
 STORE_CONF = "spark.accessatlas.store.dir"
 
-# Object key of each raw table (lower-cased); None keeps every distinct row.
+# Object key column of each raw table (lower-cased when landing); None keeps
+# every distinct row. The scan's key is the "id" field inside the payload.
 OBJECT_KEYS = {
-    "capacity_feed": F.col("id"),
-    "workspace_feed": F.col("id"),
-    "workspace_access": F.col("workspaceId"),
-    "scanner_payload": F.get_json_object("payload", "$.id"),
-    "onelake_security": F.col("itemId"),
-    "model_security": F.col("itemId"),
-    "directory_objects": F.col("id"),
-    "access_entities": F.col("principal_id"),
+    "capacity_feed": "id",
+    "workspace_feed": "id",
+    "workspace_access": "workspaceId",
+    "scanner_payload": "payload.id",
+    "onelake_security": "itemId",
+    "model_security": "itemId",
+    "directory_objects": "id",
+    "access_entities": "principal_id",
     "member_pages": None,
     "run_log": None,
 }
 
+
+def object_key(table: str):
+    name = OBJECT_KEYS[table]
+    if name == "payload.id":
+        return F.get_json_object("payload", "$.id")
+    return F.col(name)
+
 SILVER_TABLES = [
     "silver_capacities", "silver_workspaces", "silver_workspace_roles", "silver_items",
     "silver_item_permissions", "silver_rls_members", "silver_onelake_coverage",
@@ -70,8 +78,10 @@ GOLD_FACTS = {
 }
 GOLD_DIMENSIONS = ["dim_capacity", "dim_workspace", "dim_item", "dim_principal", "dim_date"]
 
-RUN_LOG_SCHEMA = StructType.fromDDL(
-    "snapshot_date string, snapshot_ts string, step string, status string, records int, detail string")
+RUN_LOG_SCHEMA = StructType([
+    StructField("snapshot_date", StringType()), StructField("snapshot_ts", StringType()),
+    StructField("step", StringType()), StructField("status", StringType()),
+    StructField("records", IntegerType()), StructField("detail", StringType())])
 
 
 def store_root(spark: SparkSession, data_dir: str, store: str | None = None) -> str:
@@ -112,9 +122,9 @@ def _counts(spark: SparkSession, rows: list[tuple], schema: str) -> DataFrame:
 def landed(table: str, df: DataFrame) -> DataFrame:
     """Rows kept when landing: latest landing per object and day, copies once,
     rows without an object key dropped."""
-    key = OBJECT_KEYS[table]
-    if key is None:
+    if OBJECT_KEYS[table] is None:
         return df.dropDuplicates()
+    key = object_key(table)
     keyed = df.where(F.length(key) > 0)
     return latest_landing(keyed, F.lower(key), COPY_COLUMNS[table])
 

@@ -16,11 +16,14 @@ from accessatlas.sources import store as st
 from accessatlas.sources.raw import COPY_COLUMNS, keep_first
 from accessatlas.streaming.state import fold_latest, read_stream, stream_root
 
-WORKSPACE_KEY = F.lower(F.get_json_object("payload", "$.id"))
+
+def workspace_key():
+    """The object key of a scan landing: its lower-cased workspace id."""
+    return F.lower(F.get_json_object("payload", "$.id"))
 
 
 def fold_scan_batch(batch: DataFrame, root: str) -> None:
-    landings = fold_latest(batch, root, "scan_landings", WORKSPACE_KEY, COPY_COLUMNS["scanner_payload"])
+    landings = fold_latest(batch, root, "scan_landings", workspace_key(), COPY_COLUMNS["scanner_payload"])
     rows = (item_rows(scan_item_elements(landings.drop("_key", "_bucket")))
             .withColumn("_bucket", F.pmod(F.xxhash64("workspace_id"), F.lit(64)).cast("int")))
     # One placeholder row (NULL item) per touched partition, so a partition
