@@ -60,22 +60,16 @@ SILVER_TABLES = [
     "silver_principals", "silver_group_members", "silver_groups",
 ]
 
-# Facts stored per day by the gold job (model property -> stored name).
-GOLD_FACTS = {
-    "bridge_group_membership": "bridge_group_membership",
-    "fact_workspace_role": "fact_workspace_role",
-    "fact_item_permission": "fact_item_permission",
-    "fact_data_security": "fact_data_security",
-    "access_paths": "access_paths",
-    "fact_access_summary": "fact_access_summary",
-    "silver_rls_members": "fact_rls_role_member",
-    "silver_onelake_roles": "fact_onelake_role",
-    "silver_onelake_members": "fact_onelake_role_member",
-    "silver_onelake_rules": "fact_onelake_rule",
-    "silver_onelake_coverage": "fact_onelake_coverage",
-    "silver_model_coverage": "fact_data_security_coverage",
-    "fact_effective_access": "fact_effective_access",
-}
+# Facts stored per day by the gold job, under their query names. The silver
+# security tables are republished unchanged as the star's facts (the
+# row-level-security membership, data-access role, member, rule and
+# coverage facts, and the model security coverage fact).
+GOLD_FACTS = [
+    "bridge_group_membership", "fact_workspace_role", "fact_item_permission", "fact_data_security",
+    "access_paths", "fact_access_summary", "silver_rls_members", "silver_onelake_roles",
+    "silver_onelake_members", "silver_onelake_rules", "silver_onelake_coverage", "silver_model_coverage",
+    "fact_effective_access",
+]
 GOLD_DIMENSIONS = ["dim_capacity", "dim_workspace", "dim_item", "dim_principal", "dim_date"]
 
 RUN_LOG_SCHEMA = StructType([
@@ -246,8 +240,8 @@ def build_gold_day(spark: SparkSession, data_dir: str, day: str | None = None,
     of_day = stored_model(spark, data_dir, root, F.col("snapshot_date") == day)
     upto = stored_model(spark, data_dir, root, F.col("snapshot_date") <= day)
     counts: list[tuple[str, int]] = []
-    for prop, name in GOLD_FACTS.items():
-        counts.append((name, st.replace_day(getattr(of_day, prop), f"{root}/gold", name, day)))
+    for name in GOLD_FACTS:
+        counts.append((name, st.replace_day(getattr(of_day, name), f"{root}/gold", name, day)))
     for name in GOLD_DIMENSIONS:
         df = upto.dim_date if name == "dim_date" else getattr(upto, name)
         if name == "dim_date":
@@ -314,7 +308,7 @@ def daily_access_refresh(spark: SparkSession, data_dir: str, day: str | None = N
                            transform_silver_day(spark, data_dir, day, root, raw=raw).collect()]
         results += silver_rows
         if "06_build_gold" in done:
-            results += read_counts(spark, root, "gold", list(GOLD_FACTS.values()), day)
+            results += read_counts(spark, root, "gold", GOLD_FACTS, day)
             results += [(d, st.read_table(spark, f"{root}/gold", d).count()) for d in GOLD_DIMENSIONS]
         else:
             results += [(r[0], r[1]) for r in build_gold_day(spark, data_dir, day, root).collect()]
