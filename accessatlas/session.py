@@ -14,6 +14,9 @@ DEFAULT_CONF = {
     "spark.sql.sources.partitionOverwriteMode": "dynamic",
     # Stored tables are partitioned by snapshot_date text; keep it text.
     "spark.sql.sources.partitionColumnTypeInference.enabled": "false",
+    # Report plans nest the whole path graph; cap the text Spark builds for
+    # plan descriptions so the driver never spends its heap on strings.
+    "spark.sql.maxPlanStringLength": "200000",
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
 }
@@ -36,7 +39,8 @@ def apply_runtime_conf(spark: SparkSession) -> None:
     """Apply the runtime-settable part of DEFAULT_CONF to an existing session."""
     for key in ("spark.sql.session.timeZone",
                 "spark.sql.sources.partitionOverwriteMode",
-                "spark.sql.sources.partitionColumnTypeInference.enabled"):
+                "spark.sql.sources.partitionColumnTypeInference.enabled",
+                "spark.sql.maxPlanStringLength"):
         spark.conf.set(key, DEFAULT_CONF[key])
 
 

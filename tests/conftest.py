@@ -23,7 +23,8 @@ def data_dir(name: str) -> str:
 
 @pytest.fixture(scope="session")
 def spark():
-    session = build_session("local[*]", extra_conf={"spark.sql.shuffle.partitions": "8"})
+    session = build_session("local[*]", extra_conf={"spark.sql.shuffle.partitions": "8",
+                                                   "spark.driver.memory": "8g"})
     session.sparkContext.setLogLevel("ERROR")
     if not checkpoint_dir(session):
         session.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="run-", dir="/tmp"))
