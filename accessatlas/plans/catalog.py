@@ -2,7 +2,9 @@
 
 ``data_dir`` is a folder holding the raw landings as ``<table>.parquet``.
 Each function returns a lazy DataFrame over all days found there; the
-optional keyword arguments choose days, principals or thresholds.
+optional keyword arguments choose days, principals or thresholds. All
+functions of one session share the folder's model (``AccessModel.shared``),
+so the silver tables, routes and paths are computed once per session.
 """
 
 from __future__ import annotations
@@ -19,7 +21,7 @@ from accessatlas.sources.raw import COPY_COLUMNS, latest_landing
 
 
 def _m(spark: SparkSession, data_dir: str) -> AccessModel:
-    return AccessModel(spark, data_dir)
+    return AccessModel.shared(spark, data_dir)
 
 
 # -- silver -----------------------------------------------------------------

@@ -27,6 +27,21 @@ from accessatlas.sources.store import materialize
 # the same landed data reuses its result instead of rerunning the rounds.
 _CLOSURES: dict[tuple, DataFrame] = {}
 
+# One shared model per session and data folder (see AccessModel.shared).
+_MODELS: dict[tuple, "AccessModel"] = {}
+
+
+def _data_stamp(data_dir: str, names) -> tuple | None:
+    """Sizes and modification times of the raw files, when they are local."""
+    stamp = []
+    for name in names:
+        try:
+            info = os.stat(table_path(data_dir, name))
+            stamp.append((name, info.st_size, info.st_mtime_ns))
+        except OSError:
+            stamp.append((name, None, None))
+    return tuple(stamp)
+
 
 class AccessModel:
     """Silver, gold and path tables of every day found in ``data_dir``."""
@@ -43,9 +58,35 @@ class AccessModel:
         self.threshold = broad_group_threshold
         self._raw = dict(raw or {})
         self._shared = not raw and not tables
+        self._persist = False
         self.__dict__.update(tables or {})
         apply_runtime_conf(spark)
 
+    @classmethod
+    def shared(cls, spark: SparkSession, data_dir: str) -> "AccessModel":
+        """The session's model of ``data_dir``, with its core tables persisted.
+
+        Reports over one folder of landings all start from the same silver
+        tables, routes and paths. The shared model persists those (memory,
+        spilling to disk) the first time an action computes them, so a
+        session serving many reports resolves access once, the way stored
+        gold tables serve every report pane. A change of the raw files
+        (size or modification time) gives a new model.
+        """
+        from accessatlas.sources.raw import RAW_TABLES
+        key = (spark.sparkContext.applicationId, os.path.abspath(data_dir),
+               _data_stamp(data_dir, RAW_TABLES))
+        model = _MODELS.get(key)
+        if model is None:
+            model = cls(spark, data_dir)
+            model._persist = True
+            _MODELS[key] = model
+        return model
+
+    def _keep(self, df: DataFrame) -> DataFrame:
+        """Persist a core table of a shared model (lazily, on first action)."""
+        return df.persist() if self._persist else df
+
     def raw(self, name: str) -> DataFrame:
         if name not in self._raw:
             self._raw[name] = read_raw(self.spark, self.data_dir, name)
@@ -58,24 +99,24 @@ class AccessModel:
 
     @cached_property
     def silver_workspaces(self) -> DataFrame:
-        return silver.silver_workspaces(self.raw("workspace_feed"))
+        return self._keep(silver.silver_workspaces(self.raw("workspace_feed")))
 
     @cached_property
     def silver_workspace_roles(self) -> DataFrame:
-        return silver.silver_workspace_roles(self.raw("workspace_access"))
+        return self._keep(silver.silver_workspace_roles(self.raw("workspace_access")))
 
     @cached_property
     def scan_elements(self) -> DataFrame:
         """Item elements of the latest scans, parsed once for three tables."""
-        return silver.scan_item_elements(self.raw("scanner_payload"))
+        return self._keep(silver.scan_item_elements(self.raw("scanner_payload")))
 
     @cached_property
     def silver_items(self) -> DataFrame:
-        return silver.silver_items(self.raw("scanner_payload"), self.scan_elements)
+        return self._keep(silver.silver_items(self.raw("scanner_payload"), self.scan_elements))
 
     @cached_property
     def silver_item_permissions(self) -> DataFrame:
-        return silver.silver_item_permissions(self.raw("scanner_payload"), self.scan_elements)
+        return self._keep(silver.silver_item_permissions(self.raw("scanner_payload"), self.scan_elements))
 
     @cached_property
     def silver_rls_members(self) -> DataFrame:
@@ -88,7 +129,7 @@ class AccessModel:
 
     @cached_property
     def silver_onelake_roles(self) -> DataFrame:
-        return silver.silver_onelake_roles(self.raw("onelake_security"))
+        return self._keep(silver.silver_onelake_roles(self.raw("onelake_security")))
 
     @cached_property
     def silver_onelake_rules(self) -> DataFrame:
@@ -100,7 +141,7 @@ class AccessModel:
 
     @cached_property
     def silver_onelake_members(self) -> DataFrame:
-        return silver.silver_onelake_members(self.raw("onelake_security"))
+        return self._keep(silver.silver_onelake_members(self.raw("onelake_security")))
 
     @cached_property
     def silver_model_rules(self) -> DataFrame:
@@ -116,8 +157,8 @@ class AccessModel:
 
     @cached_property
     def referenced_principals(self) -> DataFrame:
-        return extraction.referenced_principals(
-            self.raw("workspace_access"), self.raw("scanner_payload"), self.raw("onelake_security"))
+        return self._keep(extraction.referenced_principals(
+            self.raw("workspace_access"), self.raw("scanner_payload"), self.raw("onelake_security")))
 
     @cached_property
     def unresolved_principals(self) -> DataFrame:
@@ -126,11 +167,11 @@ class AccessModel:
 
     @cached_property
     def silver_principals(self) -> DataFrame:
-        return silver.silver_principals(self.raw("directory_objects"), self.referenced_principals)
+        return self._keep(silver.silver_principals(self.raw("directory_objects"), self.referenced_principals))
 
     @cached_property
     def silver_group_members(self) -> DataFrame:
-        return silver.silver_group_members(self.raw("member_pages"))
+        return self._keep(silver.silver_group_members(self.raw("member_pages")))
 
     @cached_property
     def group_closure(self) -> DataFrame:
@@ -160,27 +201,27 @@ class AccessModel:
 
     @cached_property
     def silver_groups(self) -> DataFrame:
-        return groups.silver_groups(self.raw("member_pages"), self.group_closure, self.threshold)
+        return self._keep(groups.silver_groups(self.raw("member_pages"), self.group_closure, self.threshold))
 
     @cached_property
     def bridge_group_membership(self) -> DataFrame:
-        return groups.bridge_group_membership(self.group_closure, self.silver_groups,
-                                              self.silver_group_members)
+        return self._keep(groups.bridge_group_membership(self.group_closure, self.silver_groups,
+                                              self.silver_group_members))
 
     # -- dimensions ------------------------------------------------------
     @cached_property
     def workspaces_by_day(self) -> DataFrame:
-        return gold.workspace_day(self.silver_workspaces, self.silver_capacities)
+        return self._keep(gold.workspace_day(self.silver_workspaces, self.silver_capacities))
 
     @cached_property
     def items_by_day(self) -> DataFrame:
-        return gold.item_day(self.silver_items, self.silver_workspaces, self.silver_onelake_roles,
-                             self.silver_model_rules, self.silver_onelake_constraints)
+        return self._keep(gold.item_day(self.silver_items, self.silver_workspaces, self.silver_onelake_roles,
+                             self.silver_model_rules, self.silver_onelake_constraints))
 
     @cached_property
     def principals_by_day(self) -> DataFrame:
-        return gold.principal_day(self.silver_principals, self.silver_workspace_roles,
-                                  self.silver_item_permissions, self.silver_groups)
+        return self._keep(gold.principal_day(self.silver_principals, self.silver_workspace_roles,
+                                  self.silver_item_permissions, self.silver_groups))
 
     @cached_property
     def dim_capacity(self) -> DataFrame:
@@ -188,15 +229,15 @@ class AccessModel:
 
     @cached_property
     def dim_workspace(self) -> DataFrame:
-        return gold.collapse_days(self.workspaces_by_day, "workspace_id", gold.DIM_WORKSPACE_COLUMNS)
+        return self._keep(gold.collapse_days(self.workspaces_by_day, "workspace_id", gold.DIM_WORKSPACE_COLUMNS))
 
     @cached_property
     def dim_item(self) -> DataFrame:
-        return gold.dim_item(self.items_by_day)
+        return self._keep(gold.dim_item(self.items_by_day))
 
     @cached_property
     def dim_principal(self) -> DataFrame:
-        return gold.dim_principal(self.principals_by_day)
+        return self._keep(gold.dim_principal(self.principals_by_day))
 
     @cached_property
     def dim_date(self) -> DataFrame:
@@ -205,21 +246,21 @@ class AccessModel:
     # -- base facts ------------------------------------------------------
     @cached_property
     def fact_workspace_role(self) -> DataFrame:
-        return gold.fact_workspace_role(self.silver_workspace_roles)
+        return self._keep(gold.fact_workspace_role(self.silver_workspace_roles))
 
     @cached_property
     def fact_item_permission(self) -> DataFrame:
-        return gold.fact_item_permission(self.silver_item_permissions)
+        return self._keep(gold.fact_item_permission(self.silver_item_permissions))
 
     @cached_property
     def fact_data_security(self) -> DataFrame:
-        return gold.fact_data_security(
+        return self._keep(gold.fact_data_security(
             self.silver_model_rules, self.silver_rls_members, self.silver_onelake_constraints,
-            self.silver_onelake_roles, self.silver_onelake_members, self.principals_by_day)
+            self.silver_onelake_roles, self.silver_onelake_members, self.principals_by_day))
 
     @cached_property
     def principal_rule_counts(self) -> DataFrame:
-        return gold.principal_rule_counts(self.fact_data_security)
+        return self._keep(gold.principal_rule_counts(self.fact_data_security))
 
     # -- paths -----------------------------------------------------------
     @cached_property
@@ -233,14 +274,14 @@ class AccessModel:
 
     @cached_property
     def route_rows(self) -> DataFrame:
-        return paths.route_rows(
+        return self._keep(paths.route_rows(
             self.silver_items, self.silver_workspaces, self.fact_workspace_role,
             self.fact_item_permission, self.silver_onelake_roles, self.silver_onelake_members,
-            self.bridge_group_membership, self.group_names)
+            self.bridge_group_membership, self.group_names))
 
     @cached_property
     def path_rows(self) -> DataFrame:
-        return paths.path_rows(self.route_rows)
+        return self._keep(paths.path_rows(self.route_rows))
 
     @cached_property
     def access_paths(self) -> DataFrame:
@@ -248,18 +289,18 @@ class AccessModel:
 
     @cached_property
     def access_path_text(self) -> DataFrame:
-        return paths.access_path_text(self.route_rows)
+        return self._keep(paths.access_path_text(self.route_rows))
 
     @cached_property
     def fact_access_summary(self) -> DataFrame:
-        return paths.fact_access_summary(self.path_rows)
+        return self._keep(paths.fact_access_summary(self.path_rows))
 
     @cached_property
     def flagged_paths(self) -> DataFrame:
         """Path risk flags keeping the path's descriptive columns."""
-        return paths.path_risk_flags(
+        return self._keep(paths.path_risk_flags(
             self.path_rows, self.principals_by_day, self.silver_onelake_roles,
-            self.principal_rule_counts, keep=("workspace_id", "item_type", "granted_via_name"))
+            self.principal_rule_counts, keep=("workspace_id", "item_type", "granted_via_name")))
 
     @cached_property
     def path_risk_flags(self) -> DataFrame:
