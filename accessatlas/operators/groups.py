@@ -33,6 +33,8 @@ def closure_pairs(edges: DataFrame) -> DataFrame:
     """All (snapshot_date, group_id, member_id, depth) reachable pairs with
     the shortest depth, member != group.
     """
+    # The edges are read by every round: materialize them once.
+    edges = materialize(edges.select("snapshot_date", "group_id", "member_id"))
     step = edges.select("snapshot_date", F.col("group_id").alias("_via"),
                         F.col("member_id").alias("_next"))
     first = (edges.where(F.col("member_id") != F.col("group_id"))
@@ -40,7 +42,6 @@ def closure_pairs(edges: DataFrame) -> DataFrame:
              .dropDuplicates(["snapshot_date", "group_id", "member_id"]))
     reached = materialize(first)
     frontier = reached
-    held = [reached]
     for depth in range(2, MAX_ROUNDS + 2):
         candidates = (frontier.alias("f")
                       .join(step.alias("e"),
@@ -51,20 +52,17 @@ def closure_pairs(edges: DataFrame) -> DataFrame:
                               F.col("e._next").alias("member_id"))
                       .where(F.col("member_id") != F.col("group_id"))
                       .dropDuplicates())
-        fresh = (candidates
-                 .join(reached.select("snapshot_date", "group_id", "member_id"),
-                       ["snapshot_date", "group_id", "member_id"], "left_anti")
-                 .withColumn("depth", F.lit(depth)))
-        fresh = materialize(fresh)
-        held.append(fresh)
+        fresh = materialize(candidates
+                            .join(reached.select("snapshot_date", "group_id", "member_id"),
+                                  ["snapshot_date", "group_id", "member_id"], "left_anti")
+                            .withColumn("depth", F.lit(depth)))
         if fresh.isEmpty():
-            break
-        reached = materialize(reached.unionByName(fresh))
-        held.append(reached)
+            return reached
+        # Every part of the reached set is a materialized round, so the union
+        # stays a shallow plan of file reads however many rounds run.
+        reached = reached.unionByName(fresh)
         frontier = fresh
-    else:
-        raise RuntimeError(f"group nesting deeper than {MAX_ROUNDS} levels")
-    return reached
+    raise RuntimeError(f"group nesting deeper than {MAX_ROUNDS} levels")
 
 
 def group_closure(group_members: DataFrame) -> DataFrame:

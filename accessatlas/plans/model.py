@@ -83,6 +83,16 @@ class AccessModel:
             _MODELS[key] = model
         return model
 
+    @staticmethod
+    def release_shared() -> None:
+        """Unpersist and forget every shared model and closure of this process."""
+        for model in list(_MODELS.values()):
+            for value in list(model.__dict__.values()):
+                if isinstance(value, DataFrame) and value.is_cached:
+                    value.unpersist()
+        _MODELS.clear()
+        _CLOSURES.clear()
+
     def _keep(self, df: DataFrame) -> DataFrame:
         """Persist a core table of a shared model (lazily, on first action)."""
         return df.persist() if self._persist else df
