@@ -202,8 +202,12 @@ FACT_DATA_SECURITY_KEY = ["snapshot_date", "item_id", "role_name", "rule_type",
 
 def fact_data_security(model_rules: DataFrame, rls_members: DataFrame, onelake_constraints: DataFrame,
                        onelake_roles: DataFrame, onelake_members: DataFrame,
-                       principals_by_day: DataFrame) -> DataFrame:
-    """Every row and column rule of both planes with the people it applies to."""
+                       principal_upns: DataFrame) -> DataFrame:
+    """Every row and column rule of both planes with the people it applies to.
+
+    ``principal_upns`` gives each principal's UPN per day as the principal
+    dimension does (snapshot_date, principal_id, upn).
+    """
     members = rls_members.select("snapshot_date", "item_id", F.col("rls_role").alias("role_name"),
                                  "principal_id", "principal_upn", "member_type")
     model = (model_rules.join(members, ["snapshot_date", "item_id", "role_name"], "left")
@@ -217,7 +221,7 @@ def fact_data_security(model_rules: DataFrame, rls_members: DataFrame, onelake_c
                   .agg(F.min("role_name").alias("_role_name")))
     lake_members = onelake_members.select("snapshot_date", "item_id", "role_id", "principal_id",
                                           F.col("principal_type").alias("member_type"))
-    upns = principals_by_day.select("snapshot_date", "principal_id", F.col("upn").alias("principal_upn"))
+    upns = principal_upns.select("snapshot_date", "principal_id", F.col("upn").alias("principal_upn"))
     is_row = F.col("constraint_type") == "Row"
     lake = (onelake_constraints
             .join(role_names, ["snapshot_date", "item_id", "role_id"], "left")

@@ -72,23 +72,27 @@ def item_scope(items: DataFrame, workspaces: DataFrame) -> DataFrame:
                     F.when(F.col("_listed"), F.col("_wn")).otherwise(F.lit(UNKNOWN_WORKSPACE)).alias("ws_name")))
 
 
-def group_names(resolved: DataFrame, workspace_roles: DataFrame, item_permissions: DataFrame) -> DataFrame:
-    """Display name per principal and day as the principal dimension gives it:
-    the directory's name, else the smallest name a grant row carries, else
-    '(unknown principal)'.
-
-    Every grant holder is referenced by the grants it holds, so each holder
-    has a principal row that day; this frame needs only the directory and the
-    grant rows, not the full principal dimension.
+def principal_labels(resolved: DataFrame, workspace_roles: DataFrame, item_permissions: DataFrame) -> DataFrame:
+    """Display name and UPN per principal and day as the principal dimension
+    gives them: the directory's value, else the smallest value a grant row
+    carries; a missing name reads '(unknown principal)'.
+
+    Every grant holder and role member is referenced by the grant or role it
+    holds, so each has a principal row that day; this frame needs only the
+    directory and the grant rows, not the full principal dimension.
     """
-    hints = (workspace_roles.select("snapshot_date", "principal_id", "principal_name")
-             .unionByName(item_permissions.select("snapshot_date", "principal_id", "principal_name"))
+    hints = (workspace_roles.select("snapshot_date", "principal_id", "principal_name", "principal_upn")
+             .unionByName(item_permissions.select("snapshot_date", "principal_id", "principal_name",
+                                                  "principal_upn"))
              .where(F.col("principal_id").isNotNull())
-             .groupBy("snapshot_date", "principal_id").agg(F.min("principal_name").alias("_hint")))
-    directory = resolved.select("snapshot_date", "principal_id", F.col("display_name").alias("_dir"))
+             .groupBy("snapshot_date", "principal_id")
+             .agg(F.min("principal_name").alias("_hint"), F.min("principal_upn").alias("_hint_upn")))
+    directory = resolved.select("snapshot_date", "principal_id", F.col("display_name").alias("_dir"),
+                                F.col("upn").alias("_dir_upn"))
     return (hints.join(directory, ["snapshot_date", "principal_id"], "full_outer")
             .select("snapshot_date", "principal_id",
-                    F.coalesce("_dir", "_hint", F.lit(UNKNOWN_PRINCIPAL)).alias("display_name")))
+                    F.coalesce("_dir", "_hint", F.lit(UNKNOWN_PRINCIPAL)).alias("display_name"),
+                    F.coalesce("_dir_upn", "_hint_upn").alias("upn")))
 
 
 def route_rows(items: DataFrame, workspaces: DataFrame, workspace_roles: DataFrame,
@@ -96,7 +100,7 @@ def route_rows(items: DataFrame, workspaces: DataFrame, workspace_roles: DataFra
                bridge: DataFrame, names: DataFrame) -> DataFrame:
     """All route rows A-F before de-duplication, with their route text.
 
-    ``names`` gives each group's display name per day (``group_names``).
+    ``names`` gives each group's display name per day (``principal_labels``).
     """
     scope = item_scope(items, workspaces)
     item_tail = F.concat(F.lit(" -> "), F.col("item_type"), F.lit(" "), _q(F.col("item_name")))

@@ -266,7 +266,7 @@ class AccessModel:
     def fact_data_security(self) -> DataFrame:
         return self._keep(gold.fact_data_security(
             self.silver_model_rules, self.silver_rls_members, self.silver_onelake_constraints,
-            self.silver_onelake_roles, self.silver_onelake_members, self.principals_by_day))
+            self.silver_onelake_roles, self.silver_onelake_members, self.principal_labels))
 
     @cached_property
     def principal_rule_counts(self) -> DataFrame:
@@ -278,8 +278,8 @@ class AccessModel:
         return silver.resolved_principals(self.raw("directory_objects"))
 
     @cached_property
-    def group_names(self) -> DataFrame:
-        return paths.group_names(self.resolved_principals, self.silver_workspace_roles,
+    def principal_labels(self) -> DataFrame:
+        return paths.principal_labels(self.resolved_principals, self.silver_workspace_roles,
                                  self.silver_item_permissions)
 
     @cached_property
@@ -287,7 +287,7 @@ class AccessModel:
         return self._keep(paths.route_rows(
             self.silver_items, self.silver_workspaces, self.fact_workspace_role,
             self.fact_item_permission, self.silver_onelake_roles, self.silver_onelake_members,
-            self.bridge_group_membership, self.group_names))
+            self.bridge_group_membership, self.principal_labels))
 
     @cached_property
     def path_rows(self) -> DataFrame:
