@@ -106,7 +106,7 @@ def test_top_principals_ties(spark):
     for r in catalog.access_paths(spark, path).select("snapshot_date", "principal_id").collect():
         counts[r.snapshot_date][r.principal_id] += 1
     for day, c in counts.items():
-        values = sorted(set(c.values()), reverse=True)
+        values = sorted(c.values(), reverse=True)
         threshold = values[min(4, len(values) - 1)]
         want = {p for p, n in c.items() if n >= threshold}
         got = {r.principal_id: r for r in top if r.snapshot_date == day}
