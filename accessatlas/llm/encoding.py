@@ -14,16 +14,18 @@ from functools import lru_cache
 import numpy as np
 from tokenizers import Tokenizer
 
-REMEMBERED_WORDS = 500_000
+REMEMBERED_WORDS = 2_000_000
 
-# A word with the space or the line breaks before it.
-_SPACED_WORD = re.compile(r"\n*[^ \n]+| [^ \n]+|\n+")
-# White space whose reading depends on more than one such word.
-_WIDE_SPACE = re.compile(r"[^\S\n]\s|\s[^\S\n]|[^\S\n]\Z")
+# White space other than single spaces and line breaks.
+_RARE_SPACE = re.compile(r"[\t\v\f\r\x1c-\x1f\x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000]")
 
 
 class TextEncoder(dict):
-    """Maps a word to its token ids as little-endian unsigned 32-bit numbers."""
+    """Maps a word to its token ids as little-endian unsigned 32-bit numbers.
+
+    Where a tokenizer keeps white space, a word stands for itself with a space
+    before it, unless it begins with a line break.
+    """
 
     def __init__(self, path: str) -> None:
         super().__init__()
@@ -41,16 +43,20 @@ class TextEncoder(dict):
             self.clear()
         stem = word.rstrip(".,;:!?")
         if stem != word and stem[-1:].isalpha():  # letters and marks are always encoded apart
-            ids = self[stem] + self[word[len(stem):]]
-        elif word[0:1] == "\n" and word[1:2].isalpha():
-            ids = self["\n"] + self[word[1:]]
-        elif self.drops_space and word.isascii() and not word.islower() and word.isalpha():
+            ids = self[stem] + self.unspaced(word[len(stem):])
+        elif self.drops_space and word.isascii() and word.isalpha() and not word.islower():
             ids = self[word.lower()]
+        elif word[:1] == "\n":
+            ids = self.whole("\n") + self.whole(word[1:])
         else:
-            ids = self.whole(word)
+            ids = self.whole(" " + word if self.keeps_space else word)
         self[word] = ids
         return ids
 
+    def unspaced(self, word: str) -> bytes:
+        """The ids of a word with nothing before it."""
+        return self["\n" + word][len(self["\n"]):] if self.keeps_space else self[word]
+
     def whole(self, text: str) -> bytes:
         return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, "<u4").tobytes()
 
@@ -58,8 +64,11 @@ class TextEncoder(dict):
         """The ids that the tokenizer gives for the whole text."""
         if self.drops_space:
             return b"".join(map(self.__getitem__, text.replace("\n", " ").split(" ")))
-        if self.keeps_space and not _WIDE_SPACE.search(text):
-            return b"".join(map(self.__getitem__, _SPACED_WORD.findall(text)))
+        if self.keeps_space and not (
+                "  " in text or "\n " in text or " \n" in text or "\n\n\n" in text
+                or text.endswith((" ", "\n\n")) or _RARE_SPACE.search(text)):
+            first, *words = text.replace("\n", " \n").split(" ")
+            return self.unspaced(first) + b"".join(map(self.__getitem__, words)) if first or words else b""
         return self.whole(text)
 
 
