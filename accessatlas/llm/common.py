@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from accessatlas.session import checkpoint_dir
 
@@ -17,3 +18,14 @@ def shared_dir(spark: SparkSession) -> str:
     if not folder:
         raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
     return folder.rstrip("/")
+
+
+#: Tables of at most this many rows of a few numbers are sent to every executor.
+BROADCAST_ROWS = 500_000
+
+
+def pick_documents(docs: DataFrame, wanted: DataFrame) -> DataFrame:
+    """Join the few documents named in ``wanted`` (one row per doc_id) without
+    moving the other texts, or by a shuffle where ``wanted`` is large."""
+    small = wanted.limit(BROADCAST_ROWS + 1).count() <= BROADCAST_ROWS
+    return docs.join(F.broadcast(wanted) if small else wanted, "doc_id")

@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from accessatlas.llm.common import documents
+from accessatlas.llm.common import documents, pick_documents
 from accessatlas.llm.text_hash import SubstringHashes, code_points, mix
 from accessatlas.sources.store import materialize
 
@@ -56,30 +56,32 @@ class Lines:
         kept = ends - starts >= min_chars
         self.text, self.number = self.text[kept], self.number[kept]
         self.starts, self.ends = starts[kept], ends[kept]
+        # Parities of hashed character pairs: an edit changes at most four of them.
+        pairs = np.left_shift(np.uint64(1), mix(chars[:-1].astype(np.uint64) << np.uint64(32) | chars[1:]) & np.uint64(63))
+        parity = np.concatenate([np.zeros(1, np.uint64), np.bitwise_xor.accumulate(pairs)])
+        self.sketch = parity[np.maximum(self.ends - 1, self.starts)] ^ parity[self.starts]
         self.hashes = SubstringHashes(chars)
         self.line = self.hashes.of(self.starts, self.ends)
 
 
-def segment_keys(lines: Lines, edits: int) -> Iterator[tuple[bool, np.ndarray, np.ndarray]]:
-    """(is a probe, keys, line hashes): a line's own segments, and the
-    substrings at which it can hold a segment of a line up to ``edits`` shorter."""
+def segment_keys(lines: Lines, edits: int) -> tuple[np.ndarray, np.ndarray]:
+    """Keys of each line's own segments, and of the substrings at which it can
+    hold a segment of a line up to ``edits`` shorter; one row per line."""
     length = lines.ends - lines.starts
-    parts = edits + 1
+    parts, own, probes = edits + 1, [], []
     for shorter in range(edits + 1):
         other = length - shorter
         for i in range(parts):
-            longer_parts = other % parts
-            size = other // parts + (i >= parts - longer_parts)
-            place = i * (other // parts) + np.maximum(0, i - (parts - longer_parts))
+            size = other // parts + (i >= parts - other % parts)
+            place = i * (other // parts) + np.maximum(0, i - (parts - other % parts))
             tag = mix((other * parts + i).astype(np.uint64))
             for shift in range(max(-i, shorter - (edits - i)), min(i, shorter + edits - i) + 1):
-                start = place + shift
-                fits = (start >= 0) & (start + size <= length)
-                at = lines.starts[fits] + start[fits]
-                keys = mix(lines.hashes.of(at, at + size[fits]) + tag[fits])
-                yield True, keys, lines.line[fits]
+                start = np.clip(place + shift, 0, length - size)
+                at = lines.starts + start
+                probes.append(mix(lines.hashes.of(at, at + size) + tag))
                 if shorter == 0 and shift == 0:
-                    yield False, keys, lines.line[fits]
+                    own.append(probes[-1])
+    return np.stack(own, 1), np.stack(probes, 1)
 
 
 def within_edits(pairs: list[tuple[str, str]], edits: int) -> np.ndarray:
@@ -111,29 +113,27 @@ def within_edits(pairs: list[tuple[str, str]], edits: int) -> np.ndarray:
     return distance <= edits
 
 
-def _occurrences(min_chars: int):
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for ids, texts in _chunks(batch):
-                lines = Lines(texts, min_chars)
-                yield pa.record_batch({"doc_id": ids[lines.text], "line_no": lines.number.astype(np.int32),
-                                       "line": lines.line.view(np.int64)})
-    return run
+def _lists(rows: np.ndarray, filled: np.ndarray) -> pa.Array:
+    """One list per line: its row of ``rows``, or nothing."""
+    offsets = np.concatenate([[0], np.cumsum(filled * rows.shape[1])]).astype(np.int32)
+    return pa.ListArray.from_arrays(offsets, rows[filled].ravel().view(np.int64))
 
 
-def _keys(edits: int, min_chars: int):
+def _occurrences(edits: int, min_chars: int):
+    """Every line with its hash; where a task meets a line first, also its keys."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         seen = np.empty(0, np.uint64)
         for batch in batches:
-            for _, texts in _chunks(batch):
+            for ids, texts in _chunks(batch):
                 lines = Lines(texts, min_chars)
-                first = np.unique(lines.line, return_index=True)[1]
-                first = first[~np.isin(lines.line[first], seen)]
-                seen = np.union1d(seen, lines.line[first])
-                lines.starts, lines.ends, lines.line = lines.starts[first], lines.ends[first], lines.line[first]
-                for probe, keys, of in segment_keys(lines, edits):
-                    yield pa.record_batch({"key": keys.view(np.int64), "line": of.view(np.int64),
-                                           "probe": np.full(len(keys), probe)})
+                new = np.zeros(len(lines.line), bool)
+                new[np.unique(lines.line, return_index=True)[1]] = True
+                new &= ~np.isin(lines.line, seen)
+                seen = np.union1d(seen, lines.line[new])
+                own, probes = segment_keys(lines, edits)
+                yield pa.record_batch({"doc_id": ids[lines.text], "line_no": lines.number.astype(np.int32),
+                                       "line": lines.line.view(np.int64), "sketch": lines.sketch.view(np.int64),
+                                       "own": _lists(own, new), "probes": _lists(probes, new)})
     return run
 
 
@@ -155,18 +155,19 @@ def _verify(edits: int):
     return run
 
 
-def similar_lines(docs: DataFrame, first: DataFrame, edits: int = MAX_EDITS, min_chars: int = MIN_CHARS) -> DataFrame:
+def similar_lines(docs: DataFrame, found: DataFrame, first: DataFrame, edits: int = MAX_EDITS) -> DataFrame:
     """Pairs (a, b) of hashes of different lines within ``edits`` of each other.
-    ``first`` has the first doc_id and line_no of each line hash."""
-    keys = docs.select("doc_id", "text").mapInArrow(_keys(edits, min_chars), "key long, line long, probe boolean")
-    own = keys.where("NOT probe").select("key", F.col("line").alias("a"))
-    probes = keys.where("probe").select("key", F.col("line").alias("b"))
-    pairs = materialize(own.join(probes, "key").where("a <> b")
+    ``found`` has the lines with their keys, ``first`` the first doc_id and
+    line_no of each line hash."""
+    own = found.select(F.explode("own").alias("key"), F.col("line").alias("a"), F.col("sketch").alias("sketch_a"))
+    probes = found.select(F.explode("probes").alias("key"), F.col("line").alias("b"), F.col("sketch").alias("sketch_b"))
+    near = F.bit_count(F.col("sketch_a").bitwiseXOR(F.col("sketch_b"))) <= 4 * edits
+    pairs = materialize(own.join(probes, "key").where((F.col("a") != F.col("b")) & near)
                         .select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct())
     lines = pairs.select(F.explode(F.array("a", "b")).alias("line")).distinct()
-    wanted = (first.join(lines, "line").groupBy("doc_id")
-              .agg(F.collect_list(F.struct("line", "line_no")).alias("wanted")))
-    texts = materialize(docs.select("doc_id", "text").join(wanted, "doc_id").select("text", "wanted")
+    wanted = materialize(first.join(lines, "line").groupBy("doc_id")
+                         .agg(F.collect_list(F.struct("line", "line_no")).alias("wanted")))
+    texts = materialize(pick_documents(docs.select("doc_id", "text"), wanted).select("text", "wanted")
                         .mapInArrow(_line_texts, "line long, content string"))
     return (pairs.join(texts.select(F.col("line").alias("a"), F.col("content").alias("text_a")), "a")
             .join(texts.select(F.col("line").alias("b"), F.col("content").alias("text_b")), "b")
@@ -182,14 +183,15 @@ def repeated_lines(docs: DataFrame, edits: int = MAX_EDITS, min_chars: int = MIN
     """
     docs = docs.where("doc_id IS NOT NULL AND text IS NOT NULL")
     found = materialize(docs.select("doc_id", "text").mapInArrow(
-        _occurrences(min_chars), "doc_id long, line_no int, line long"))
+        _occurrences(edits, min_chars),
+        "doc_id long, line_no int, line long, sketch long, own array<long>, probes array<long>"))
     place = F.struct("doc_id", "line_no")
     first = materialize(found.groupBy("line").agg(F.min(place).alias("first")))
-    pairs = similar_lines(docs, first.select("line", "first.*"), edits, min_chars)
+    pairs = similar_lines(docs, found, first.select("line", "first.*"), edits)
     both = pairs.union(pairs.select("b", "a")).join(first.withColumnRenamed("first", "first_b"), F.col("b") == F.col("line"))
     earliest = both.groupBy("a").agg(F.min("first_b").alias("similar")).withColumnRenamed("a", "line")
     origin = first.join(earliest, "line", "left").select("line", F.least("first", "similar").alias("origin"))
-    return (found.join(origin, "line").where(F.col("origin") < place)
+    return (found.select("doc_id", "line_no", "line").join(origin, "line").where(F.col("origin") < place)
             .select("doc_id", "line_no", F.col("origin.doc_id").alias("first_doc_id")))
 
 
