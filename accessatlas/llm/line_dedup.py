@@ -50,9 +50,10 @@ class Lines:
         count = np.array([t.count("\n") + 1 for t in texts])
         self.text = np.repeat(np.arange(len(texts)), count)
         self.number = np.arange(len(starts)) - np.repeat(np.cumsum(count) - count, count)
-        solid = np.append(np.flatnonzero((chars > 32) & (chars != 160)), len(chars))
-        starts = np.minimum(solid[np.searchsorted(solid, starts)], ends)
-        ends = np.maximum(solid[np.searchsorted(solid, ends) - 1] + 1, starts) if len(solid) > 1 else starts
+        solid = np.flatnonzero((chars > 32) & (chars != 160))
+        after, before = np.append(solid, len(chars)), np.concatenate([[-1], solid])
+        starts, ends = (np.minimum(after[np.searchsorted(solid, starts)], ends),
+                        before[np.searchsorted(solid, ends)] + 1)
         kept = ends - starts >= min_chars
         self.text, self.number = self.text[kept], self.number[kept]
         self.starts, self.ends = starts[kept], ends[kept]
