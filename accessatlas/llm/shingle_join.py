@@ -19,7 +19,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from accessatlas.llm.common import documents
+from accessatlas.llm.common import documents, pick_documents
 from accessatlas.llm.components import connected_components
 from accessatlas.llm.text_hash import mix, shingle_set
 from accessatlas.sources.store import materialize
@@ -143,9 +143,9 @@ def near_duplicate_groups(docs: DataFrame, size: int = 5, percent: int = 80) ->
     have no shingle and no link. Repeated rows of a doc_id count once.
 
     Equal sets are merged first. In each set of equal fragments, all documents
-    are then compared with one leader only, and only documents that are still
-    in different components are compared with each other, so a large group of
-    near copies costs about as many comparisons as it has members.
+    are then compared with one leader, and only those that are still in
+    different components with each other, so a large group of near copies costs
+    about as many comparisons as it has members.
     """
     docs = docs.select("doc_id", "text")
     profiles = materialize(docs.mapInArrow(
@@ -160,40 +160,39 @@ def near_duplicate_groups(docs: DataFrame, size: int = 5, percent: int = 80) ->
     shared = signatures.groupBy("signature").count().where("count > 1").select("signature")
     candidates = (signatures.join(shared, "signature").join(members, "doc_id")
                   .select("signature", "doc", "n_shingles", "sketch").distinct())
-    several = candidates.groupBy("signature").count().where("count > 1").select("signature")
-    candidates = materialize(candidates.join(several, "signature"))
-
-    wanted = candidates.select(F.col("doc").alias("doc_id")).distinct()
-    fragments = materialize(docs.join(wanted, "doc_id").dropDuplicates(["doc_id"])
+    candidates = materialize(candidates)
+    # Most equal fragments are chance finds: keep documents with a likely partner.
+    candidates = materialize(candidates.alias("x").join(
+        candidates.alias("y"), (F.col("x.signature") == F.col("y.signature")) & (F.col("x.doc") != F.col("y.doc"))
+        & _may_be_similar("x", "y", percent), "left_semi"))
+
+    wanted = materialize(candidates.select(F.col("doc").alias("doc_id")).distinct())
+    fragments = materialize(pick_documents(docs, wanted).dropDuplicates(["doc_id"])
                             .mapInArrow(_fragments(size), "doc long, fragment int, grams array<long>"))
 
-    links, groups = None, None
-    for turn in range(1000):
-        placed = candidates.withColumn("component", F.col("doc"))
-        if groups is not None:
-            placed = (candidates.join(groups.withColumnRenamed("node", "doc"), "doc", "left")
-                      .withColumn("component", F.coalesce("component", "doc")))
-        placed = materialize(placed)
-        in_component = placed.groupBy("signature", "component").agg(F.count("*").alias("n"))
-        apart = (in_component.groupBy("signature")
-                 .agg(F.sum("n").alias("n"), F.sum(F.col("n") * F.col("n")).alias("within"))
-                 .agg(F.sum("n"), F.sum((F.col("n") * F.col("n") - F.col("within")) / 2)).first())
-        last = (apart[1] or 0) <= 4 * (apart[0] or 0) or turn >= 8
-        if last:
-            others = placed
-        else:
-            order = F.struct(F.xxhash64("doc", F.lit(turn)), "doc", "n_shingles", "sketch", "component")
-            others = (placed.groupBy("signature").agg(F.min(order).alias("leader"))
-                      .select("signature", "leader.doc", "leader.n_shingles", "leader.sketch", "leader.component"))
-        joined = placed.alias("x").join(
-            others.alias("y"),
-            (F.col("x.signature") == F.col("y.signature")) & (F.col("x.component") != F.col("y.component"))
-            & ((F.col("x.doc") < F.col("y.doc")) if last else F.lit(True)) & _may_be_similar("x", "y", percent))
-        found = materialize(_similar(_pairs(joined), fragments, percent))
-        links = found if links is None else links.union(found)
-        groups = connected_components(links)
-        if last:
-            break
+    # In a group of near copies, the original shares more fragments than any copy
+    # does: as the leader, it is similar to most of them.
+    shared_by = candidates.groupBy("signature").agg(F.count("*").alias("shared_by"))
+    central = candidates.join(shared_by, "signature").groupBy("doc").agg(F.sum("shared_by").alias("central"))
+    candidates = materialize(candidates.join(central, "doc"))
+    member = ["doc", "n_shingles", "sketch"]
+    leaders = candidates.groupBy("signature").agg(F.max(F.struct("central", *member)).alias("leader")).select(
+        "signature", *[F.col(f"leader.{c}") for c in member])
+    by_leader = candidates.alias("x").join(leaders.alias("y"), (F.col("x.signature") == F.col("y.signature"))
+                                           & (F.col("x.doc") != F.col("y.doc")) & _may_be_similar("x", "y", percent))
+    links = materialize(_similar(_pairs(by_leader), fragments, percent))
+    groups = connected_components(links)
+
+    placed = materialize(candidates.join(groups.withColumnRenamed("node", "doc"), "doc", "left")
+                         .withColumn("component", F.coalesce("component", "doc")))
+    apart = placed.groupBy("signature").agg(F.min("component").alias("least"), F.max("component").alias("most"))
+    placed = placed.join(apart.where("least < most").select("signature"), "signature")
+    across = placed.alias("x").join(placed.alias("y"), (F.col("x.signature") == F.col("y.signature"))
+                                    & (F.col("x.doc") < F.col("y.doc")) & (F.col("x.component") != F.col("y.component"))
+                                    & _may_be_similar("x", "y", percent))
+    more = materialize(_similar(_pairs(across), fragments, percent))
+    if not more.isEmpty():
+        groups = connected_components(groups.where("node <> component").select("node", "component").union(more))
     return (members.join(groups.withColumnRenamed("node", "doc"), "doc", "left")
             .groupBy("doc_id").agg(F.max("n_shingles").alias("n_shingles"),
                                    F.min(F.coalesce("component", "doc")).alias("component_id")))
