@@ -11,6 +11,8 @@ materialized to cut lineage.
 
 from __future__ import annotations
 
+from itertools import count
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -18,10 +20,6 @@ from accessatlas.functions.scales import BROAD_GROUP_THRESHOLD
 from accessatlas.sources.raw import keep_first
 from accessatlas.sources.store import materialize
 
-# Safety bound on expansion rounds; nesting deeper than this is not a real
-# directory. Reaching it raises rather than returning a partial closure.
-MAX_ROUNDS = 200
-
 
 def membership_edges(group_members: DataFrame) -> DataFrame:
     """Direct edges group -> member per day (non-empty member ids)."""
@@ -42,7 +40,7 @@ def closure_pairs(edges: DataFrame) -> DataFrame:
              .dropDuplicates(["snapshot_date", "group_id", "member_id"]))
     reached = materialize(first)
     frontier = reached
-    for depth in range(2, MAX_ROUNDS + 2):
+    for depth in count(2):
         candidates = (frontier.alias("f")
                       .join(step.alias("e"),
                             (F.col("f.snapshot_date") == F.col("e.snapshot_date"))
@@ -62,7 +60,6 @@ def closure_pairs(edges: DataFrame) -> DataFrame:
         # stays a shallow plan of file reads however many rounds run.
         reached = reached.unionByName(fresh)
         frontier = fresh
-    raise RuntimeError(f"group nesting deeper than {MAX_ROUNDS} levels")
 
 
 def group_closure(group_members: DataFrame) -> DataFrame:

@@ -162,17 +162,17 @@ def compare_principals(summary: DataFrame, dim_item: DataFrame, paths: DataFrame
                        day: str | None = None) -> DataFrame:
     """Item-level permissions of two identities side by side on one day."""
     d = day_param(paths, day)
-    if principal_a is not None and principal_b is not None:
-        pair = summary.sparkSession.createDataFrame(
-            [(principal_a.lower(), 1), (principal_b.lower(), 2)], "principal_id string, _pos int")
-    else:
+    given = [(p.lower(), pos) for pos, p in ((1, principal_a), (2, principal_b)) if p is not None]
+    pair = summary.sparkSession.createDataFrame(given, "principal_id string, _pos int")
+    if len(given) < 2:
+        # The identities that reach the most items take the places left open.
+        left_open = F.array(*[F.lit(pos) for pos in (1, 2) if pos not in [g[1] for g in given]])
         counts = (summary.join(F.broadcast(d), ["snapshot_date"])
+                  .where(~F.col("principal_id").isin([g[0] for g in given]))
                   .groupBy("principal_id").agg(F.count(F.lit(1)).alias("_n")))
-        top2 = top_k_per_group(counts.withColumn("_g", F.lit(0)), ["_g"],
-                               [F.col("_n").desc(), F.col("principal_id")], 2)
-        pair = top2.select("principal_id", F.row_number().over(
-            Window.orderBy(
-                F.col("_n").desc(), F.col("principal_id"))).alias("_pos"))
+        top = counts.orderBy(F.col("_n").desc(), "principal_id").limit(2 - len(given))
+        rank = F.row_number().over(Window.orderBy(F.col("_n").desc(), F.col("principal_id")))
+        pair = pair.union(top.select("principal_id", F.element_at(left_open, rank)))
     rows = (summary.join(F.broadcast(d), ["snapshot_date"]).join(F.broadcast(pair), ["principal_id"])
             .select("item_id", "_pos", "max_permission_level", "max_permission_name"))
     a = rows.where(F.col("_pos") == 1).select("item_id", F.col("max_permission_level").alias("level_a"),
@@ -188,17 +188,17 @@ def compare_principals(summary: DataFrame, dim_item: DataFrame, paths: DataFrame
 
 def compare_dates(summary: DataFrame, paths: DataFrame, principal: str | None = None,
                   day_1: str | None = None, day_2: str | None = None) -> DataFrame:
-    """One identity's access on two days side by side."""
+    """One identity's access on two days side by side. A missing second day is
+    the last one, a missing first day the one before the second."""
     p = choose(paths, day_param(paths, None), "principal_id", principal).select("principal_id")
     spark = summary.sparkSession
-    if day_1 is not None and day_2 is not None:
-        days = spark.createDataFrame([(day_1, 1), (day_2, 2)], "snapshot_date string, _pos int")
-    else:
-        top2 = top_k_per_group(summary.select("snapshot_date").distinct().withColumn("_g", F.lit(0)),
-                               ["_g"], [F.col("snapshot_date").desc()], 2)
-        days = top2.select("snapshot_date", (F.lit(3) - F.row_number().over(
-            Window.orderBy(
-                F.col("snapshot_date").desc()))).alias("_pos"))
+    known = summary.select("snapshot_date").distinct()
+    if day_2 is None:
+        later = known if day_1 is None else known.where(F.col("snapshot_date") > day_1)
+        day_2 = later.agg(F.max("snapshot_date")).first()[0]
+    if day_1 is None:
+        day_1 = known.where(F.col("snapshot_date") < F.lit(day_2)).agg(F.max("snapshot_date")).first()[0]
+    days = spark.createDataFrame([(day_1, 1), (day_2, 2)], "snapshot_date string, _pos int")
     rows = (summary.join(F.broadcast(p), ["principal_id"]).join(F.broadcast(days), ["snapshot_date"])
             .select("item_id", "_pos", "max_permission_level"))
     one = rows.where(F.col("_pos") == 1).select("item_id", F.col("max_permission_level").alias("_l1"))
@@ -407,22 +407,19 @@ def onelake_security_pane(coverage: DataFrame, latest_landings: DataFrame, roles
                       "access_denied", *[F.coalesce(c_, F.lit(0)).cast("bigint").alias(c_) for c_ in counts])
 
 
-def peer_access_outliers(summary: DataFrame, principals_by_day: DataFrame, rare_share: float = 0.1,
-                         min_peers: int = 5) -> DataFrame:
+def peer_access_outliers(summary: DataFrame, principals_by_day: DataFrame, rare_share: float = 0.1) -> DataFrame:
     """Principals whose items few department peers reach, as review candidates.
 
     For each department and day, an item's peer share is the fraction of the
     department's principals (with any access) that reach it. A principal's
     outlier score is the fraction of its items whose peer share is below
-    ``rare_share``. Departments smaller than ``min_peers`` are skipped. All
-    steps are grouped aggregates and equi-joins on (day, department, item);
+    ``rare_share``. All steps are grouped aggregates and equi-joins on (day, department, item);
     no pairs of principals are formed.
     """
     dept = (principals_by_day.where(F.length("department") > 0)
             .select("snapshot_date", "principal_id", "department"))
     reach = summary.select("snapshot_date", "principal_id", "item_id").join(dept, ["snapshot_date", "principal_id"])
-    sizes = (reach.groupBy("snapshot_date", "department").agg(F.countDistinct("principal_id").alias("peer_count"))
-             .where(F.col("peer_count") >= min_peers))
+    sizes = (reach.groupBy("snapshot_date", "department").agg(F.countDistinct("principal_id").alias("peer_count")))
     share = (reach.groupBy("snapshot_date", "department", "item_id").agg(F.count(F.lit(1)).alias("_reach"))
              .join(sizes, ["snapshot_date", "department"])
              .select("snapshot_date", "department", "item_id", "peer_count",

@@ -297,12 +297,14 @@ FACT_EFFECTIVE_ACCESS_COLUMNS = [
 
 
 def fact_effective_access(texts: DataFrame, flagged: DataFrame) -> DataFrame:
-    """Path-grain fact: one row per path and route text, with flags and rules.
+    """Path-grain fact: one row per access path, with flags and rules.
 
-    ``flagged`` is ``path_risk_flags`` keeping workspace_id, item_type and
+    Of several route texts of a path, the first in order stands. ``flagged`` is
+    ``path_risk_flags`` keeping workspace_id, item_type and
     granted_via_name.
     """
-    return (path_join(texts, flagged)
+    one_text = texts.groupBy(*PATH_KEY).agg(F.min("access_path").alias("access_path"))
+    return (path_join(one_text, flagged)
             .select("snapshot_date", "principal_id", "item_id", "workspace_id", "item_type",
                     "grant_source", "granted_via_id", "granted_via_name", "is_via_group",
                     (~F.col("is_via_group")).alias("is_direct"), "permission_level",

@@ -17,6 +17,7 @@ from __future__ import annotations
 import datetime as dt
 import hashlib
 import os
+from itertools import takewhile
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -78,6 +79,9 @@ RUN_LOG_SCHEMA = StructType([
     StructField("records", IntegerType()), StructField("detail", StringType())])
 
 
+DAILY_STEPS = ["00_land_raw_snapshots", "05_transform_silver", "06_build_gold", "07_build_changes", "08_validate"]
+
+
 def store_root(spark: SparkSession, data_dir: str, store: str | None = None) -> str:
     if store:
         return store
@@ -137,7 +141,10 @@ def land_raw_snapshots(spark: SparkSession, data_dir: str, day: str | None = Non
         if day is not None:
             raw = raw.where(F.col("snapshot_date") == day)
         kept = landed(table, raw)
-        st.write_days(kept, f"{root}/raw", table)
+        if day is None:
+            st.write_days(kept, f"{root}/raw", table)
+        else:
+            st.replace_day(kept, f"{root}/raw", table, day)
         stored = st.read_table(spark, f"{root}/raw", table, kept.schema)
         if day is not None:
             stored = stored.where(F.col("snapshot_date") == day)
@@ -226,28 +233,41 @@ def stored_model(spark: SparkSession, data_dir: str, root: str, days) -> AccessM
 # ---------------------------------------------------------------------------
 
 
+def ensure_gold(spark: SparkSession, data_dir: str, root: str, day: str) -> None:
+    """Store paths and summary for every silver day before ``day`` that lacks
+    them: the calendar and the comparison with the previous day need them."""
+    have = set(st.stored_days(spark, f"{root}/gold", "fact_access_summary"))
+    missing = [d for d in st.stored_days(spark, f"{root}/silver", "silver_workspaces") if d < day and d not in have]
+    if missing:
+        model = stored_model(spark, data_dir, root, F.col("snapshot_date").isin(missing))
+        st.write_days(model.access_paths, f"{root}/gold", "access_paths")
+        st.write_days(model.fact_access_summary, f"{root}/gold", "fact_access_summary")
+
+
 def build_gold_day(spark: SparkSession, data_dir: str, day: str | None = None,
                    store: str | None = None) -> DataFrame:
     """Store one day's gold facts and rewrite the dimensions over days up to it.
 
-    Silver days missing from the store are built first. Returns
+    Days missing from the store are built first. Returns
     (table_name, row_count): rows stored for the day (facts) or all rows
     (dimensions).
     """
     root = store_root(spark, data_dir, store)
     day = day or latest_day(spark, data_dir)
     ensure_silver(spark, data_dir, root, day)
+    ensure_gold(spark, data_dir, root, day)
     of_day = stored_model(spark, data_dir, root, F.col("snapshot_date") == day)
     upto = stored_model(spark, data_dir, root, F.col("snapshot_date") <= day)
     counts: list[tuple[str, int]] = []
     for name in GOLD_FACTS:
         counts.append((name, st.replace_day(getattr(of_day, name), f"{root}/gold", name, day)))
     for name in GOLD_DIMENSIONS:
-        df = upto.dim_date if name == "dim_date" else getattr(upto, name)
         if name == "dim_date":
             # The calendar is every stored path day up to this one.
             paths = st.read_table(spark, f"{root}/gold", "access_paths").where(F.col("snapshot_date") <= day)
             df = gold.dim_date(paths.select("snapshot_date"))
+        else:
+            df = getattr(upto, name)
         st.write_whole(df, f"{root}/gold", name)
         counts.append((name, st.read_table(spark, f"{root}/gold", name).count()))
     log_step(spark, root, day, "06_build_gold", "Succeeded", sum(c[1] for c in counts),
@@ -287,43 +307,50 @@ def daily_access_refresh(spark: SparkSession, data_dir: str, day: str | None = N
     """The whole daily job for one day, restartable after a stop.
 
     Steps run in order, each only after the previous succeeded, each logging
-    one run_log row. A rerun skips steps already healthy for the day (the
-    resume point) unless their output is missing, and fact_run_health is
-    published even when a step fails.
+    one run_log row under its own name. A rerun restarts at the first step
+    that is not healthy for the day; a finished day is redone in full, so that
+    it takes in what landed again. fact_run_health is published even when a
+    step fails.
     """
     root = store_root(spark, data_dir, store)
     day = day or latest_day(spark, data_dir)
-    done = healthy_steps(spark, root, day)
+    healthy = healthy_steps(spark, root, day)
+    done = set(takewhile(healthy.__contains__, DAILY_STEPS))
+    if len(done) == len(DAILY_STEPS):
+        done = set()
     results: list[tuple[str, int]] = []
+    step = DAILY_STEPS[0]
     try:
-        if "00_land_raw_snapshots" not in done:
+        if step not in done:
             landing = land_raw_snapshots(spark, data_dir, day, root)
-            log_step(spark, root, day, "00_land_raw_snapshots", "Succeeded",
-                     int(landing.agg(F.sum("rows_kept")).first()[0] or 0))
+            log_step(spark, root, day, step, "Succeeded", int(landing.agg(F.sum("rows_kept")).first()[0] or 0))
         raw = landed_raw(spark, root, day)
-        if "05_transform_silver" in done and st.stored_days(spark, f"{root}/silver", "silver_workspaces"):
-            silver_rows = read_counts(spark, root, "silver", SILVER_TABLES, day)
+        step = "05_transform_silver"
+        if step in done:
+            results += read_counts(spark, root, "silver", SILVER_TABLES, day)
         else:
-            silver_rows = [(r[0], r[2]) for r in
-                           transform_silver_day(spark, data_dir, day, root, raw=raw).collect()]
-        results += silver_rows
-        if "06_build_gold" in done:
+            results += [(r[0], r[2]) for r in transform_silver_day(spark, data_dir, day, root, raw=raw).collect()]
+        step = "06_build_gold"
+        if step in done:
             results += read_counts(spark, root, "gold", GOLD_FACTS, day)
             results += [(d, st.read_table(spark, f"{root}/gold", d).count()) for d in GOLD_DIMENSIONS]
         else:
             results += [(r[0], r[1]) for r in build_gold_day(spark, data_dir, day, root).collect()]
-        n = store_changes(spark, root, day)
-        log_step(spark, root, day, "07_build_changes", "Succeeded", n)
-        results.append(("fact_access_change", n))
-        n = store_validation(spark, root, day, raw)
-        log_step(spark, root, day, "08_validate", "Succeeded", n)
-        results.append(("fact_validation", n))
+        step = "07_build_changes"
+        if step in done:
+            results += read_counts(spark, root, "gold", ["fact_access_change"], day)
+        else:
+            results.append(("fact_access_change", store_changes(spark, root, day)))
+            log_step(spark, root, day, step, "Succeeded", results[-1][1])
+        step = "08_validate"
+        results.append(("fact_validation", store_validation(spark, root, day, raw)))
+        log_step(spark, root, day, step, "Succeeded", results[-1][1])
         empty = [name for name, count in results if count == 0]
         if empty:
             log_step(spark, root, day, "08_validate.non_empty", "Warning", len(empty),
                      "empty tables: " + ", ".join(sorted(empty)))
     except Exception as exc:
-        log_step(spark, root, day, "10_on_failure", "Failed", 0, f"{type(exc).__name__}: {exc}")
+        log_step(spark, root, day, step, "Failed", 0, f"{type(exc).__name__}: {exc}")
         publish_run_health(spark, root)
         raise
     publish_run_health(spark, root)

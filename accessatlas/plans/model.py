@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import os
 from functools import cached_property
+from urllib.parse import unquote, urlparse
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -18,7 +19,7 @@ from pyspark.sql import functions as F
 from accessatlas.functions.scales import BROAD_GROUP_THRESHOLD
 from accessatlas.operators import extraction, gold, groups, paths, silver
 from accessatlas.session import apply_runtime_conf
-from accessatlas.sources.raw import read_raw, table_path
+from accessatlas.sources.raw import read_raw
 from accessatlas.sources.store import materialize
 
 # Materialized group closures shared by the models of one session, keyed by
@@ -31,15 +32,17 @@ _CLOSURES: dict[tuple, DataFrame] = {}
 _MODELS: dict[tuple, "AccessModel"] = {}
 
 
-def _data_stamp(data_dir: str, names) -> tuple | None:
-    """Sizes and modification times of the raw files, when they are local."""
+def _data_stamp(spark: SparkSession, data_dir: str, names) -> tuple:
+    """The files of the raw tables as Spark lists them now, on any store and
+    for tables of many part files; local ones with size and modification time."""
     stamp = []
     for name in names:
-        try:
-            info = os.stat(table_path(data_dir, name))
-            stamp.append((name, info.st_size, info.st_mtime_ns))
-        except OSError:
-            stamp.append((name, None, None))
+        for file in sorted(read_raw(spark, data_dir, name).inputFiles()):
+            try:
+                info = os.stat(unquote(urlparse(file).path))
+                stamp.append((file, info.st_size, info.st_mtime_ns))
+            except OSError:
+                stamp.append((file,))
     return tuple(stamp)
 
 
@@ -70,12 +73,11 @@ class AccessModel:
         tables, routes and paths. The shared model persists those (memory,
         spilling to disk) the first time an action computes them, so a
         session serving many reports resolves access once, the way stored
-        gold tables serve every report pane. A change of the raw files
-        (size or modification time) gives a new model.
+        gold tables serve every report pane. New or changed raw files give a
+        new model.
         """
         from accessatlas.sources.raw import RAW_TABLES
-        key = (spark.sparkContext.applicationId, os.path.abspath(data_dir),
-               _data_stamp(data_dir, RAW_TABLES))
+        key = (spark.sparkContext.applicationId, data_dir, _data_stamp(spark, data_dir, RAW_TABLES))
         model = _MODELS.get(key)
         if model is None:
             model = cls(spark, data_dir)
@@ -196,14 +198,8 @@ class AccessModel:
     def _closure_key(self) -> tuple | None:
         if not self._shared:
             return None
-        path = table_path(self.data_dir, "member_pages")
-        try:
-            info = os.stat(path)
-            stamp = (info.st_size, info.st_mtime_ns)
-        except OSError:
-            stamp = None
-        return (self.spark.sparkContext.applicationId, os.path.abspath(self.data_dir), stamp,
-                self.threshold)
+        return (self.spark.sparkContext.applicationId, self.data_dir,
+                _data_stamp(self.spark, self.data_dir, ["member_pages"]), self.threshold)
 
     @cached_property
     def group_nesting_cycles(self) -> DataFrame:

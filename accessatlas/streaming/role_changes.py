@@ -10,6 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from accessatlas.operators.changes import role_changes
 from accessatlas.operators.gold import fact_workspace_role
@@ -60,9 +61,7 @@ def stream_role_changes(spark: SparkSession, data_dir: str, root: str | None = N
     """Run the stream over everything that has arrived, then return the changes."""
     folder = stream_root(spark, data_dir, "role_changes", root)
     start(spark, data_dir, folder).awaitTermination()
-    try:
-        return spark.read.parquet(st.store_path(folder, "role_changes")).select(*CHANGE_COLUMNS)
-    except Exception:
-        return spark.createDataFrame([], "snapshot_date string, prev_snapshot_date string, workspace_id string, "
-                                         "principal_id string, prev_level int, new_level int, prev_role string, "
-                                         "new_role string, change_type string")
+    schema = StructType.fromDDL(
+        "snapshot_date string, prev_snapshot_date string, workspace_id string, principal_id string, prev_level int,"
+        " new_level int, prev_role string, new_role string, change_type string")
+    return st.read_table(spark, folder, "role_changes", schema).select(*CHANGE_COLUMNS)

@@ -35,11 +35,12 @@ def stream_root(spark: SparkSession, data_dir: str, name: str, root: str | None
 
 
 def read_stream(spark: SparkSession, data_dir: str, table: str, max_files: int | None = None) -> DataFrame:
-    """Stream the files of one raw table as they arrive in ``data_dir``."""
-    reader = spark.readStream.schema(raw_schema(table)).option("pathGlobFilter", f"{table}*.parquet")
+    """Stream the files of one raw table as they arrive in ``data_dir``, beside
+    each other or as part files in the table's folder."""
+    reader = spark.readStream.schema(raw_schema(table))
     if max_files:
         reader = reader.option("maxFilesPerTrigger", max_files)
-    return reader.parquet(data_dir)
+    return reader.parquet(f"{data_dir.rstrip('/')}/{table}*.parquet")
 
 
 def bucket_of(key: Column) -> Column:

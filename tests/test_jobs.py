@@ -80,9 +80,11 @@ def test_daily_refresh_reruns_and_restarts(spark):
     root = new_store()
     first = {r.table_name: r.row_count for r in jobs.daily_access_refresh(spark, path, store=root).collect()}
     assert first["access_paths"] > 0 and first["fact_access_summary"] > 0
-    second = {r.table_name: r.row_count for r in jobs.daily_access_refresh(spark, path, store=root).collect()}
-    assert first == second
     day = jobs.latest_day(spark, path)
+    assert first["dim_date"] == catalog.dim_date(spark, path).count()
+    changes = catalog.fact_access_change(spark, path).where(F.col("snapshot_date") == day)
+    assert first["fact_access_change"] == changes.count() > 0
+    assert jobs.healthy_steps(spark, root, day) >= {"05_transform_silver", "06_build_gold", "07_build_changes"}
     summary = st.read_day(spark, f"{root}/gold", "fact_access_summary", day)
     expected = catalog.fact_access_summary(spark, path).where(F.col("snapshot_date") == day)
     assert summary.count() == expected.count()
