@@ -8,7 +8,7 @@ when even that one is too far.
 
 from __future__ import annotations
 
-import re
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -21,18 +21,34 @@ from accessatlas.llm.common import documents
 UNKNOWN = "und"
 DIMENSIONS = 4096
 CLUSTERS = 4
-#: The model is fitted on at most this many labelled texts, dealt evenly over the languages.
+#: The model is fitted on about this many labelled texts, dealt evenly over the languages.
 SAMPLE_ROWS = 4000
 #: Texts whose nearest centroid has a lesser cosine than this are rejected.
 LEAST_SIMILARITY = 0.02
 
-_LETTER = re.compile(r"[^\W\d_]")
-_NO_LETTERS = re.compile(r"[\W\d_]+")
+#: Texts that are compared with the centroids at once.
+BATCH_ROWS = 256
 
+_IS_LETTER = np.char.isalpha(np.arange(0x110000, dtype=np.uint32).view("U1"))
 
-def ngram_counts(text: str) -> np.ndarray:
-    """Counts of the hashed 1-, 2- and 3-grams of the letters of a text."""
-    chars = np.frombuffer(f" {_NO_LETTERS.sub(' ', text.lower())} ".encode("utf-32-le", "surrogatepass"), np.uint32)
+
+def letters(text: str | None) -> np.ndarray:
+    """Code points of the lower-cased letters of a text, each run of other
+    characters as one space, and a space at both ends; empty without letters."""
+    chars = np.frombuffer(f" {(text or '').lower()} ".encode("utf-32-le", "surrogatepass"), np.uint32)
+    letter = _IS_LETTER[chars]
+    if not letter.any():
+        return chars[:0]
+    kept = letter.copy()
+    kept[1:] |= letter[:-1]
+    kept[letter.argmax() - 1] = True
+    return np.where(letter, chars, np.uint32(32))[kept]
+
+
+def ngram_counts(chars: np.ndarray) -> np.ndarray:
+    """Counts of the hashed 1-, 2- and 3-grams of the ``letters`` of a text."""
+    if not len(chars):
+        return np.zeros(DIMENSIONS, np.int64)
     one = chars * np.uint32(0x9E3779B1)
     two = one[:-1] ^ (chars[1:] * np.uint32(0x85EBCA77) + np.uint32(0x27D4EB2F))
     three = two[:-1] * np.uint32(5) ^ (chars[2:] * np.uint32(0xC2B2AE3D))
@@ -52,19 +68,20 @@ class LanguageModel:
 
     def predict(self, texts: pd.Series) -> pd.DataFrame:
         """Language, cosine (0 to 1) and whether the text is rejected."""
-        rows = []
-        for text in texts:
-            if text is None or not _LETTER.search(text):
-                rows.append((UNKNOWN, 0.0, True))
-            elif not self.languages:
-                rows.append((UNKNOWN, 0.0, False))
-            else:
-                vector = np.log1p(ngram_counts(text)) * self.weights
-                cosines = self.centroids @ vector / max(np.linalg.norm(vector), 1e-12)
-                best = int(cosines.argmax())
-                score = float(min(max(cosines[best], 0.0), 1.0))
-                rows.append((self.languages[best], score, score < LEAST_SIMILARITY))
-        return pd.DataFrame(rows, columns=["lang_pred", "score", "rejected"])
+        parts = [self._predict(texts.iloc[at : at + BATCH_ROWS]) for at in range(0, max(len(texts), 1), BATCH_ROWS)]
+        return pd.concat(parts, ignore_index=True)
+
+    def _predict(self, texts: pd.Series) -> pd.DataFrame:
+        counts = np.array([ngram_counts(letters(text)) for text in texts], np.float32).reshape(-1, DIMENSIONS)
+        blank = ~counts.any(axis=1)
+        if not self.languages:
+            return pd.DataFrame({"lang_pred": UNKNOWN, "score": 0.0, "rejected": blank})
+        # Unlike a matrix product, einsum starts no threads beside the other tasks.
+        cosines = np.einsum("ik,jk->ij", _unit(np.log1p(counts) * self.weights), self.centroids)
+        best = cosines.argmax(axis=1)
+        score = np.where(blank, 0.0, np.clip(cosines.max(axis=1), 0, 1).astype(np.float64))
+        return pd.DataFrame({"lang_pred": np.where(blank, UNKNOWN, np.array(self.languages, object)[best]),
+                             "score": score, "rejected": blank | (score < LEAST_SIMILARITY)})
 
 
 def _clusters(rows: np.ndarray, count: int) -> np.ndarray:
@@ -81,28 +98,31 @@ def _clusters(rows: np.ndarray, count: int) -> np.ndarray:
 
 
 def fit_language_model(labelled: DataFrame, sample_rows: int = SAMPLE_ROWS) -> LanguageModel:
-    """Fit on a bounded sample of the (doc_id, text, lang) rows with both set.
+    """Fit on a sample of the (doc_id, text, lang) rows with both set.
 
-    The least hashes of doc_id are sampled, so the sample does not depend on
-    how the rows are stored. Only the sample's count vectors reach the driver.
+    Each language gives an equal share of the sample, or all its rows if they
+    are fewer: those whose hashed doc_id lies below a bound, so the sample does
+    not depend on how the rows are stored. Only its count vectors reach the
+    driver.
     """
-    known = labelled.where("text IS NOT NULL AND lang IS NOT NULL")
-    languages = max(1, known.select("lang").distinct().count())
-    rank = F.expr("row_number() OVER (PARTITION BY lang ORDER BY xxhash64(doc_id), doc_id)")
-    chosen = (known.select("doc_id", "lang").withColumn("rank", rank)
-              .where(F.col("rank") <= max(1, sample_rows // languages)).select("doc_id").distinct())
+    sizes = labelled.where("lang IS NOT NULL").groupBy("lang").count().collect()
+    share = max(1, sample_rows // max(1, len(sizes)))
+    bounds = labelled.sparkSession.createDataFrame([(r["lang"], share / r["count"]) for r in sizes],
+                                                   "lang string, bound double")
 
     @F.pandas_udf("binary")
     def counts(texts: pd.Series) -> pd.Series:
-        return texts.map(lambda t: ngram_counts(t).astype("<u4").tobytes())
+        return texts.map(lambda t: ngram_counts(letters(t)).astype("<u4").tobytes())
 
-    sample = (known.join(F.broadcast(chosen), "doc_id").select("lang", "doc_id", counts("text").alias("counts"))
-              .orderBy("lang", "doc_id").collect())
+    place = F.pmod(F.xxhash64("doc_id"), F.lit(1 << 30)) / (1 << 30)
+    sample = (labelled.join(F.broadcast(bounds), "lang").where((place < F.col("bound")) & F.col("text").isNotNull())
+              .select("lang", "doc_id", counts("text").alias("counts")).collect())
     if not sample:
-        return LanguageModel([], np.ones(DIMENSIONS), np.zeros((0, DIMENSIONS)))
+        return LanguageModel([], np.ones(DIMENSIONS, np.float32), np.zeros((0, DIMENSIONS), np.float32))
+    sample.sort()
     rows = np.log1p(np.array([np.frombuffer(r["counts"], "<u4") for r in sample], np.float32))
-    weights = np.log((1 + len(rows)) / (1 + np.count_nonzero(rows, axis=0))) + 1
-    rows = _unit(rows * weights.astype(np.float32))
+    weights = (np.log((1 + len(rows)) / (1 + np.count_nonzero(rows, axis=0))) + 1).astype(np.float32)
+    rows = _unit(rows * weights)
     labels = np.array([r["lang"] for r in sample])
     centroids = {lang: _clusters(rows[labels == lang], CLUSTERS) for lang in sorted(set(labels.tolist()))}
     return LanguageModel([lang for lang, c in centroids.items() for _ in c], weights, np.vstack(list(centroids.values())))
@@ -111,8 +131,8 @@ def fit_language_model(labelled: DataFrame, sample_rows: int = SAMPLE_ROWS) -> L
 def prediction(model: LanguageModel, text: Column | str) -> Column:
     """A struct of lang_pred, score and rejected for a text column."""
     @F.pandas_udf("lang_pred string, score double, rejected boolean")
-    def predict(texts: pd.Series) -> pd.DataFrame:
-        return model.predict(texts)
+    def predict(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
+        yield from map(model.predict, batches)
 
     return predict(text)
 
