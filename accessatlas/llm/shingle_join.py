@@ -16,7 +16,7 @@ from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from accessatlas.llm.common import documents, pick_documents
@@ -27,6 +27,8 @@ from accessatlas.sources.store import materialize
 CLASS_RATIO = 1.5
 OVERLAP_FRAGMENTS = 4
 SKETCH_BITS = 512
+#: Sketches for single pairs also tell long documents apart.
+WIDE_SKETCH_BITS = 2048
 
 
 @lru_cache(maxsize=4096)
@@ -67,10 +69,10 @@ def fragment_signatures(shingles: np.ndarray, similarity: float) -> np.ndarray:
     return np.concatenate(out)
 
 
-def parity_sketch(shingles: np.ndarray) -> np.ndarray:
+def parity_sketch(shingles: np.ndarray, bits: int = SKETCH_BITS) -> np.ndarray:
     """Bit i tells whether an odd number of hashes end in i: two sets differ
     in at least as many shingles as their sketches differ in bits."""
-    odd = np.bincount((shingles & np.uint64(SKETCH_BITS - 1)).astype(np.int64), minlength=SKETCH_BITS) & 1
+    odd = np.bincount((shingles & np.uint64(bits - 1)).astype(np.int64), minlength=bits) & 1
     return np.packbits(odd.astype(np.uint8)).view(np.int64)
 
 
@@ -102,13 +104,22 @@ def _fragments(size: int):
                     "doc": pa.array([doc_id.as_py()] * len(parts), pa.int64()),
                     "fragment": pa.array(range(len(parts)), pa.int32()),
                     "grams": pa.array([p.view(np.int64) for p in parts], pa.list_(pa.int64())),
+                    "sketch": pa.array([parity_sketch(s, WIDE_SKETCH_BITS)] + [None] * (len(parts) - 1),
+                                       pa.list_(pa.int64())),
                 })
     return run
 
 
 def _similar(pairs: DataFrame, fragments: DataFrame, percent: int) -> DataFrame:
     """Pairs (a, b, n_a, n_b) that are similar enough: overlaps are counted
-    per fragment and summed per pair."""
+    per fragment and summed per pair. Wide sketches first drop most pairs that
+    are not, before whole fragments are moved."""
+    sketches = fragments.where("fragment = 0")
+    pairs = materialize(
+        pairs.join(sketches.select(F.col("doc").alias("a"), F.col("sketch").alias("sketch_a")), "a")
+        .join(sketches.select(F.col("doc").alias("b"), F.col("sketch").alias("sketch_b")), "b")
+        .where(_sketches_close(F.col("sketch_a"), F.col("sketch_b"), WIDE_SKETCH_BITS, F.col("n_a") + F.col("n_b"), percent))
+        .select("a", "b", "n_a", "n_b"))
     left = fragments.select(F.col("doc").alias("a"), "fragment", F.col("grams").alias("grams_a"))
     right = fragments.select(F.col("doc").alias("b"), "fragment", F.col("grams").alias("grams_b"))
     return (pairs.join(left, "a").join(right, ["b", "fragment"])
@@ -118,13 +129,17 @@ def _similar(pairs: DataFrame, fragments: DataFrame, percent: int) -> DataFrame:
             .select("a", "b"))
 
 
+def _sketches_close(x: Column, y: Column, width: int, shingles: Column, percent: int) -> Column:
+    """Whether two sets of ``shingles`` in all may be similar by their parity sketches."""
+    bits = sum((F.bit_count(x[i].bitwiseXOR(y[i])) for i in range(width // 64)), F.lit(0))
+    return bits * (100 + percent) <= (100 - percent) * shingles
+
+
 def _may_be_similar(x: str, y: str, percent: int):
     """Exact bounds on a pair: sizes and sketches of similar sets are close."""
     n_x, n_y = F.col(f"{x}.n_shingles"), F.col(f"{y}.n_shingles")
-    bits = sum((F.bit_count(F.col(f"{x}.sketch")[i].bitwiseXOR(F.col(f"{y}.sketch")[i]))
-                for i in range(SKETCH_BITS // 64)), F.lit(0))
     return ((100 * F.least(n_x, n_y) >= percent * F.greatest(n_x, n_y))
-            & (bits * (100 + percent) <= (100 - percent) * (n_x + n_y)))
+            & _sketches_close(F.col(f"{x}.sketch"), F.col(f"{y}.sketch"), SKETCH_BITS, n_x + n_y, percent))
 
 
 def _pairs(joined: DataFrame) -> DataFrame:
@@ -168,7 +183,7 @@ def near_duplicate_groups(docs: DataFrame, size: int = 5, percent: int = 80) ->
 
     wanted = materialize(candidates.select(F.col("doc").alias("doc_id")).distinct())
     fragments = materialize(pick_documents(docs, wanted).dropDuplicates(["doc_id"])
-                            .mapInArrow(_fragments(size), "doc long, fragment int, grams array<long>"))
+                            .mapInArrow(_fragments(size), "doc long, fragment int, grams array<long>, sketch array<long>"))
 
     # In a group of near copies, the original shares more fragments than any copy
     # does: as the leader, it is similar to most of them.
