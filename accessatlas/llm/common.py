@@ -31,8 +31,12 @@ def shared_dir(spark: SparkSession) -> str:
 BROADCAST_ROWS = 500_000
 
 
+def sent_if_small(rows: DataFrame) -> DataFrame:
+    """``rows`` of a few numbers, marked to be sent to every executor where they are few."""
+    return F.broadcast(rows) if rows.limit(BROADCAST_ROWS + 1).count() <= BROADCAST_ROWS else rows
+
+
 def pick_documents(docs: DataFrame, wanted: DataFrame) -> DataFrame:
     """Join the few documents named in ``wanted`` (one row per doc_id) without
     moving the other texts, or by a shuffle where ``wanted`` is large."""
-    small = wanted.limit(BROADCAST_ROWS + 1).count() <= BROADCAST_ROWS
-    return docs.join(F.broadcast(wanted) if small else wanted, "doc_id")
+    return docs.join(sent_if_small(wanted), "doc_id")

@@ -3,9 +3,11 @@
 The global order of shingle hashes is cut into fragments (vertical
 partitions). Two sets that are similar enough differ in fewer shingles than
 there are fragments, so at least one fragment of theirs is identical: equal
-fragments are the candidates, whatever shingles are frequent. Candidates are
-verified by counting the overlap in each fragment separately and summing the
-counts per pair.
+fragments are the candidates, whatever shingles are frequent. Neighbouring
+fragments form regions: in at least one region, two similar sets differ in
+fewer shingles than it has fragments, which small sketches of the region tell.
+Candidates are verified by counting the overlap in each fragment separately and
+summing the counts per pair.
 """
 
 from __future__ import annotations
@@ -19,7 +21,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from accessatlas.llm.common import documents, pick_documents
+from accessatlas.llm.common import documents, pick_documents, sent_if_small
 from accessatlas.llm.components import connected_components
 from accessatlas.llm.text_hash import mix, shingle_set
 from accessatlas.sources.store import materialize
@@ -27,8 +29,8 @@ from accessatlas.sources.store import materialize
 CLASS_RATIO = 1.5
 OVERLAP_FRAGMENTS = 4
 SKETCH_BITS = 512
-#: Sketches for single pairs also tell long documents apart.
-WIDE_SKETCH_BITS = 2048
+#: Most fragments in a region, few enough for its sketch to tell sets apart.
+REGION_FRAGMENTS = 128
 
 
 @lru_cache(maxsize=4096)
@@ -47,48 +49,64 @@ def _fragment_cuts(size_class: int, similarity: float) -> tuple[int, np.ndarray]
     return differ, cuts
 
 
-def fragment_signatures(shingles: np.ndarray, similarity: float) -> np.ndarray:
-    """Hashes of the fragments of one set, for its own size class and for the
-    next one where a similar set can be that large.
+def fragment_regions(shingles: np.ndarray, similarity: float) -> list[tuple[int, np.ndarray, np.ndarray]]:
+    """Regions of one set: number of fragments, sketch, hashes of the fragments.
 
-    Two similar sets agree in at least (fragments - differences) fragments.
-    Empty fragments are left out unless the set has as many of them as that.
+    They are given for the set's own size class and for the next one where a
+    similar set can be that large. Two similar sets agree in at least
+    (fragments - differences) fragments. Empty fragments are left out unless
+    the set has as many of them as that.
     """
     n = len(shingles)
     sums = np.concatenate([np.zeros(1, np.uint64), np.cumsum(mix(shingles))])
     out = []
     for size_class in range(_class_of(n, similarity), _class_of(math.floor(n / similarity + 1e-9), similarity) + 1):
         differ, cuts = _fragment_cuts(size_class, similarity)
+        count = len(cuts) + 1
         edges = np.concatenate([[0], np.searchsorted(shingles, cuts), [n]])
-        place = np.arange(len(cuts) + 1, dtype=np.uint64) + np.uint64(size_class << 40)
+        place = np.arange(count, dtype=np.uint64) + np.uint64(size_class << 40)
         signature = mix(mix(place) + sums[edges[1:]] - sums[edges[:-1]])
-        filled = edges[1:] > edges[:-1]
-        if len(filled) - np.count_nonzero(filled) < len(cuts) + 1 - differ:
-            signature = signature[filled]
-        out.append(signature)
-    return np.concatenate(out)
+        kept = edges[1:] > edges[:-1]
+        if count - np.count_nonzero(kept) >= count - differ:
+            kept[:] = True
+        regions = math.ceil(count / REGION_FRAGMENTS)
+        for k in range(regions):
+            lo, hi = k * count // regions, (k + 1) * count // regions
+            out.append((hi - lo, parity_sketch(shingles[edges[lo] : edges[hi]]), signature[lo:hi][kept[lo:hi]]))
+    return out
 
 
-def parity_sketch(shingles: np.ndarray, bits: int = SKETCH_BITS) -> np.ndarray:
+def parity_sketch(shingles: np.ndarray) -> np.ndarray:
     """Bit i tells whether an odd number of hashes end in i: two sets differ
     in at least as many shingles as their sketches differ in bits."""
-    odd = np.bincount((shingles & np.uint64(bits - 1)).astype(np.int64), minlength=bits) & 1
+    odd = np.bincount((shingles & np.uint64(SKETCH_BITS - 1)).astype(np.int64), minlength=SKETCH_BITS) & 1
     return np.packbits(odd.astype(np.uint8)).view(np.int64)
 
 
 def _profiles(size: int, similarity: float):
+    """One row per region of a document; one without shingles has one empty region."""
+    nothing = [(0, parity_sketch(np.empty(0, np.uint64)), np.empty(0, np.uint64))]
+
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            ids = batch.column(0)
+            ids = batch.column(0).to_pylist()
             for at in range(0, len(ids), 1000):
-                sets = [shingle_set(t.as_py(), size) for t in batch.column(1)[at : at + 1000]]
+                rows = []
+                for doc_id, text in zip(ids[at : at + 1000], batch.column(1)[at : at + 1000]):
+                    s = shingle_set(text.as_py(), size)
+                    set_hash = int(mix(s).sum().astype(np.int64))
+                    regions = fragment_regions(s, similarity) if len(s) else nothing
+                    rows += [(doc_id, len(s), set_hash, k, fragments, sketch, signatures.view(np.int64))
+                             for k, (fragments, sketch, signatures) in enumerate(regions)]
+                doc_ids, n_shingles, set_hashes, numbers, fragments, sketches, signatures = zip(*rows)
                 yield pa.record_batch({
-                    "doc_id": ids[at : at + 1000],
-                    "n_shingles": pa.array([len(s) for s in sets], pa.int64()),
-                    "set_hash": pa.array([int(mix(s).sum().astype(np.int64)) for s in sets], pa.int64()),
-                    "sketch": pa.array([parity_sketch(s) for s in sets], pa.list_(pa.int64())),
-                    "signatures": pa.array([fragment_signatures(s, similarity).view(np.int64) if len(s) else []
-                                            for s in sets], pa.list_(pa.int64())),
+                    "doc_id": pa.array(doc_ids, pa.int64()),
+                    "n_shingles": pa.array(n_shingles, pa.int64()),
+                    "set_hash": pa.array(set_hashes, pa.int64()),
+                    "region": pa.array(numbers, pa.int32()),
+                    "fragments": pa.array(fragments, pa.int32()),
+                    "sketch": pa.array(sketches, pa.list_(pa.int64())),
+                    "signatures": pa.array(signatures, pa.list_(pa.int64())),
                 })
     return run
 
@@ -104,22 +122,13 @@ def _fragments(size: int):
                     "doc": pa.array([doc_id.as_py()] * len(parts), pa.int64()),
                     "fragment": pa.array(range(len(parts)), pa.int32()),
                     "grams": pa.array([p.view(np.int64) for p in parts], pa.list_(pa.int64())),
-                    "sketch": pa.array([parity_sketch(s, WIDE_SKETCH_BITS)] + [None] * (len(parts) - 1),
-                                       pa.list_(pa.int64())),
                 })
     return run
 
 
 def _similar(pairs: DataFrame, fragments: DataFrame, percent: int) -> DataFrame:
     """Pairs (a, b, n_a, n_b) that are similar enough: overlaps are counted
-    per fragment and summed per pair. Wide sketches first drop most pairs that
-    are not, before whole fragments are moved."""
-    sketches = fragments.where("fragment = 0")
-    pairs = materialize(
-        pairs.join(sketches.select(F.col("doc").alias("a"), F.col("sketch").alias("sketch_a")), "a")
-        .join(sketches.select(F.col("doc").alias("b"), F.col("sketch").alias("sketch_b")), "b")
-        .where(_sketches_close(F.col("sketch_a"), F.col("sketch_b"), WIDE_SKETCH_BITS, F.col("n_a") + F.col("n_b"), percent))
-        .select("a", "b", "n_a", "n_b"))
+    per fragment and summed per pair."""
     left = fragments.select(F.col("doc").alias("a"), "fragment", F.col("grams").alias("grams_a"))
     right = fragments.select(F.col("doc").alias("b"), "fragment", F.col("grams").alias("grams_b"))
     return (pairs.join(left, "a").join(right, ["b", "fragment"])
@@ -129,17 +138,14 @@ def _similar(pairs: DataFrame, fragments: DataFrame, percent: int) -> DataFrame:
             .select("a", "b"))
 
 
-def _sketches_close(x: Column, y: Column, width: int, shingles: Column, percent: int) -> Column:
-    """Whether two sets of ``shingles`` in all may be similar by their parity sketches."""
-    bits = sum((F.bit_count(x[i].bitwiseXOR(y[i])) for i in range(width // 64)), F.lit(0))
-    return bits * (100 + percent) <= (100 - percent) * shingles
-
-
-def _may_be_similar(x: str, y: str, percent: int):
-    """Exact bounds on a pair: sizes and sketches of similar sets are close."""
+def _may_be_similar(x: str, y: str, percent: int) -> Column:
+    """Exact bounds on a pair with an equal fragment: its sizes are close, and
+    so are the sketches of the region, in one region at least."""
     n_x, n_y = F.col(f"{x}.n_shingles"), F.col(f"{y}.n_shingles")
-    return ((100 * F.least(n_x, n_y) >= percent * F.greatest(n_x, n_y))
-            & _sketches_close(F.col(f"{x}.sketch"), F.col(f"{y}.sketch"), SKETCH_BITS, n_x + n_y, percent))
+    bits = sum((F.bit_count(F.col(f"{x}.sketch")[i].bitwiseXOR(F.col(f"{y}.sketch")[i]))
+                for i in range(SKETCH_BITS // 64)), F.lit(0))
+    return ((100 * F.least(n_x, n_y) >= percent * F.greatest(n_x, n_y)) & (bits < F.col(f"{x}.fragments"))
+            & (bits * (100 + percent) <= (100 - percent) * (n_x + n_y)))
 
 
 def _pairs(joined: DataFrame) -> DataFrame:
@@ -165,17 +171,26 @@ def near_duplicate_groups(docs: DataFrame, size: int = 5, percent: int = 80) ->
     docs = docs.select("doc_id", "text")
     profiles = materialize(docs.mapInArrow(
         _profiles(size, percent / 100),
-        "doc_id long, n_shingles long, set_hash long, sketch array<long>, signatures array<long>"))
+        "doc_id long, n_shingles long, set_hash long, region int, fragments int, sketch array<long>, "
+        "signatures array<long>"))
     same_set = ["n_shingles", "set_hash", "sketch"]
-    whole = profiles.where("n_shingles > 0").groupBy(*same_set).agg(F.min("doc_id").alias("doc"))
-    members = materialize(profiles.select("doc_id", *same_set).join(whole, same_set, "left")
-                          .select("doc_id", F.coalesce("doc", "doc_id").alias("doc"), "n_shingles", "sketch"))
-
-    signatures = profiles.select("doc_id", F.explode("signatures").alias("signature"))
-    shared = signatures.groupBy("signature").count().where("count > 1").select("signature")
-    candidates = (signatures.join(shared, "signature").join(members, "doc_id")
-                  .select("signature", "doc", "n_shingles", "sketch").distinct())
-    candidates = materialize(candidates)
+    first = profiles.where("region = 0").select("doc_id", *same_set)
+    whole = first.where("n_shingles > 0").groupBy(*same_set).agg(F.min("doc_id").alias("doc"))
+    members = materialize(first.join(whole, same_set, "left")
+                          .select("doc_id", F.coalesce("doc", "doc_id").alias("doc"), "n_shingles"))
+
+    copies = members.where("doc_id <> doc").select("doc_id").distinct()
+    originals = (profiles.where("doc_id is not null and region is not null")
+                 .join(sent_if_small(copies), "doc_id", "left_anti").withColumnRenamed("doc_id", "doc"))
+    # Counting and joining read one shuffle, as both use all of its columns and rows.
+    signatures = originals.select("doc", "region", F.explode("signatures").alias("signature")).repartition("signature")
+    shared = (signatures.where("signature is not null").groupBy("signature")
+              .agg(F.min("doc").alias("least"), F.max("doc").alias("most"), F.max("region").alias("region"))
+              .where("least < most and region >= 0").select("signature"))
+    member = ["doc", "n_shingles", "fragments", "sketch"]
+    regions = originals.select(*member, "region").dropDuplicates(["doc", "region"])
+    candidates = materialize(signatures.join(shared, "signature").distinct()
+                             .join(regions, ["doc", "region"]).select("signature", *member))
     # Most equal fragments are chance finds: keep documents with a likely partner.
     candidates = materialize(candidates.alias("x").join(
         candidates.alias("y"), (F.col("x.signature") == F.col("y.signature")) & (F.col("x.doc") != F.col("y.doc"))
@@ -183,14 +198,13 @@ def near_duplicate_groups(docs: DataFrame, size: int = 5, percent: int = 80) ->
 
     wanted = materialize(candidates.select(F.col("doc").alias("doc_id")).distinct())
     fragments = materialize(pick_documents(docs, wanted).dropDuplicates(["doc_id"])
-                            .mapInArrow(_fragments(size), "doc long, fragment int, grams array<long>, sketch array<long>"))
+                            .mapInArrow(_fragments(size), "doc long, fragment int, grams array<long>"))
 
     # In a group of near copies, the original shares more fragments than any copy
     # does: as the leader, it is similar to most of them.
     shared_by = candidates.groupBy("signature").agg(F.count("*").alias("shared_by"))
     central = candidates.join(shared_by, "signature").groupBy("doc").agg(F.sum("shared_by").alias("central"))
     candidates = materialize(candidates.join(central, "doc"))
-    member = ["doc", "n_shingles", "sketch"]
     leaders = candidates.groupBy("signature").agg(F.max(F.struct("central", *member)).alias("leader")).select(
         "signature", *[F.col(f"leader.{c}") for c in member])
     by_leader = candidates.alias("x").join(leaders.alias("y"), (F.col("x.signature") == F.col("y.signature"))
