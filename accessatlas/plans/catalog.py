@@ -366,14 +366,17 @@ def measures_by_dimension(spark: SparkSession, data_dir: str, table: str = "fact
     """Any measures of one fact grouped by any fact or dimension columns.
 
     ``filters`` maps a column to a value (equality); groups whose measures
-    are all blank are dropped.
+    are all blank are dropped. A filter on ``snapshot_date`` leaves the days
+    before it to measures over trailing windows.
     """
     m = _m(spark, data_dir)
     fact = star_facts(m)[table]
-    needed = list(group_by) + list((filters or {}).keys())
+    filters = dict(filters or {})
+    day = filters.pop("snapshot_date", None)
+    needed = [*group_by, *filters]
     rows = with_dimensions(fact, m, needed)
-    conds: list[Column] = [F.col(k) == v for k, v in (filters or {}).items()]
-    return measures.evaluate(rows, table, group_by, measure_names, conds)
+    conds: list[Column] = [F.col(k) == v for k, v in filters.items()]
+    return measures.evaluate(rows, table, group_by, measure_names, conds, day=day)
 
 
 # -- panes ---------------------------------------------------------------------
