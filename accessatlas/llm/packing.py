@@ -23,6 +23,9 @@ from accessatlas.llm.token_files import END_ID
 
 SEQUENCE_TOKENS = 1024
 PIECES_PER_GROUP = 50_000
+#: Documents in stored order that are packed together: short against a corpus, so
+#: the order survives, and long enough that the last open sequence weighs little.
+STRETCH_DOCUMENTS = 2_000
 
 
 class OpenSequences:
@@ -76,25 +79,29 @@ def best_fit_decreasing(lengths: np.ndarray, capacity: int) -> tuple[np.ndarray,
 
 
 def token_pieces(docs: DataFrame, tokenizer_path: str, capacity: int = SEQUENCE_TOKENS,
-                 end_id: int = END_ID) -> DataFrame:
+                 end_id: int = END_ID, carried: tuple[str, ...] = ()) -> DataFrame:
     """Encode each text (null: empty), add ``end_id`` and cut what is longer
-    than ``capacity`` so that only the first piece may be shorter."""
+    than ``capacity`` so that only the first piece may be shorter. Every piece
+    has its document's ``carried`` columns of whole numbers."""
+    names = ("doc_id", "piece", "start", "length", "ids_crc32", *carried)
+
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encode, end = encoder(tokenizer_path).encode, np.array([end_id], "<u4").tobytes()
         for batch in batches:
             rows: list[tuple] = []
-            for doc_id, text in zip(batch.column(0).to_pylist(), batch.column(1)):
+            more = [column.to_pylist() for column in batch.columns[2:]]
+            for doc_id, text, *own in zip(batch.column(0).to_pylist(), batch.column(1), *more):
                 ids = encode(text.as_py() or "") + end
                 n = len(ids) // 4
                 edges = [0, *range(n % capacity or capacity, n + 1, capacity)]
-                rows += [(doc_id, k, a, b - a, zlib.crc32(ids[4 * a : 4 * b]))
+                rows += [(doc_id, k, a, b - a, zlib.crc32(ids[4 * a : 4 * b]), *own)
                          for k, (a, b) in enumerate(zip(edges, edges[1:]))]
             if rows:
-                columns = zip(("doc_id", "piece", "start", "length", "ids_crc32"), zip(*rows))
+                columns = zip(names, zip(*rows))
                 yield pa.record_batch({name: pa.array(values, pa.int32() if name == "piece" else pa.int64())
                                        for name, values in columns})
-    return docs.select("doc_id", "text").mapInArrow(
-        run, "doc_id long, piece int, start long, length long, ids_crc32 long")
+    return docs.select("doc_id", "text", *carried).mapInArrow(
+        run, ", ".join(f"{name} {'int' if name == 'piece' else 'long'}" for name in names))
 
 
 def pack_pieces(pieces: DataFrame, groups: int, capacity: int = SEQUENCE_TOKENS) -> DataFrame:
@@ -118,6 +125,40 @@ def pack_documents(docs: DataFrame, tokenizer_path: str, capacity: int = SEQUENC
     return pack_pieces(token_pieces(docs, tokenizer_path, capacity), groups, capacity)
 
 
+def in_stored_order(docs: DataFrame) -> DataFrame:
+    """Add each row's ``position`` in the files that ``docs`` is read from, file
+    after file. Spark numbers part files, so a longer name is a later one."""
+    rows = docs.withColumns({"_file": F.col("_metadata.file_name"), "_row": F.col("_metadata.row_index")})
+    files = (rows.groupBy(F.col("_file").alias("_name")).agg((F.max("_row") + 1).alias("n"))
+             .select("_name", F.expr("sum(n) OVER (ORDER BY length(_name), _name"
+                                     " ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) - n").alias("_before")))
+    return (rows.join(F.broadcast(files), F.col("_file") == F.col("_name"))
+            .withColumn("position", F.col("_before") + F.col("_row")).drop("_file", "_row", "_name", "_before"))
+
+
+def pack_stored_order(docs: DataFrame, tokenizer_path: str, capacity: int = SEQUENCE_TOKENS,
+                      stretch: int = STRETCH_DOCUMENTS) -> DataFrame:
+    """Pack documents read from files so that sequence_id follows their stored order.
+
+    Each stretch of consecutive documents is packed by itself. Its sequences
+    come after those of earlier stretches, in the order of their first documents.
+    """
+    pieces = token_pieces(in_stored_order(docs.select("doc_id", "text")), tokenizer_path, capacity, carried=("position",))
+
+    def pack(key: tuple, rows: pd.DataFrame) -> pd.DataFrame:
+        rows = rows.sort_values(["position", "piece"])
+        sequence, offset, n = best_fit_decreasing(rows["length"].to_numpy(), capacity)
+        _, first = np.unique(sequence, return_index=True)
+        number = np.empty(n, np.int64)
+        number[np.argsort(first)] = np.arange(n)
+        return (rows.drop(columns=["position", "stretch"])
+                .assign(sequence_id=number[sequence] + (int(key[0]) << 40), offset=offset))
+
+    schema = ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in pieces.drop("position").schema)
+    return (pieces.withColumn("stretch", F.expr(f"position div {stretch}"))
+            .groupBy("stretch").applyInPandas(pack, f"{schema}, sequence_id long, offset long"))
+
+
 def packed_documents(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
     """Pack all documents into sequences of at most 1024 tokens."""
     path = os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
