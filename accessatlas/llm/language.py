@@ -3,7 +3,8 @@
 A text is a normalised TF-IDF vector of hashed letter n-grams. Each language
 is described by several centroids (clusters of its labelled texts); a text
 takes the language of the centroid with the greatest cosine, and is rejected
-when even that one is too far.
+when even that one is farther than labelled texts of that language and length
+are from centroids learned without them.
 """
 
 from __future__ import annotations
@@ -23,8 +24,14 @@ DIMENSIONS = 4096
 CLUSTERS = 4
 #: The model is fitted on about this many labelled texts, dealt evenly over the languages.
 SAMPLE_ROWS = 4000
-#: Texts whose nearest centroid has a lesser cosine than this are rejected.
-LEAST_SIMILARITY = 0.02
+#: Labelled texts are left out of the fit in this many turns to see how far clean texts lie.
+FOLDS = 4
+#: A text is rejected below this share of the cosine that all but LOW_QUANTILE of them reach.
+LOW_QUANTILE, MARGIN = 0.001, 0.8
+#: Left-out texts of a language that a bound is drawn from, and those without which there is none.
+BOUND_ROWS, LEAST_ROWS = 100, 20
+#: Texts are told apart by length in so many doublings, as short ones have lesser cosines.
+LENGTHS = 32
 
 #: Texts that are compared with the centroids at once.
 BATCH_ROWS = 256
@@ -60,11 +67,17 @@ def _unit(rows: np.ndarray) -> np.ndarray:
     return rows / np.maximum(np.linalg.norm(rows, axis=1, keepdims=True), 1e-12)
 
 
+def _length_class(counts: np.ndarray) -> np.ndarray:
+    """Doublings of the number of n-grams in each row of counts."""
+    return np.log2(np.maximum(counts.sum(axis=1), 1)).astype(int).clip(0, LENGTHS - 1)
+
+
 @dataclass
 class LanguageModel:
     languages: list[str]  # of each centroid
     weights: np.ndarray
     centroids: np.ndarray
+    bounds: np.ndarray  # least cosine by centroid and ``_length_class``
 
     def predict(self, texts: pd.Series) -> pd.DataFrame:
         """Language, cosine (0 to 1) and whether the text is rejected."""
@@ -81,7 +94,7 @@ class LanguageModel:
         best = cosines.argmax(axis=1)
         score = np.where(blank, 0.0, np.clip(cosines.max(axis=1), 0, 1).astype(np.float64))
         return pd.DataFrame({"lang_pred": np.where(blank, UNKNOWN, np.array(self.languages, object)[best]),
-                             "score": score, "rejected": blank | (score < LEAST_SIMILARITY)})
+                             "score": score, "rejected": blank | (score < self.bounds[best, _length_class(counts)])})
 
 
 def _clusters(rows: np.ndarray, count: int) -> np.ndarray:
@@ -97,6 +110,24 @@ def _clusters(rows: np.ndarray, count: int) -> np.ndarray:
     return centroids
 
 
+def _fit(rows: np.ndarray, labels: np.ndarray) -> tuple[np.ndarray, dict[str, np.ndarray]]:
+    """Weights of the n-grams, and the centroids of each language."""
+    weights = (np.log((1 + len(rows)) / (1 + np.count_nonzero(rows, axis=0))) + 1).astype(np.float32)
+    return weights, {lang: _clusters(_unit(rows[labels == lang] * weights), CLUSTERS) for lang in sorted(set(labels.tolist()))}
+
+
+def _least_cosines(cosines: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+    """The bound for each length class, from texts of that class and, where
+    they are few, the next shorter ones; 0 where too few texts tell."""
+    order, bounds = np.argsort(lengths, kind="stable"), np.zeros(LENGTHS)
+    for length in range(LENGTHS):
+        start, end = np.searchsorted(lengths[order], [length, length + 1])
+        near = cosines[order[max(0, min(start, end - BOUND_ROWS)) : end]]
+        if len(near) >= LEAST_ROWS:
+            bounds[length] = MARGIN * np.quantile(near, LOW_QUANTILE)
+    return bounds
+
+
 def fit_language_model(labelled: DataFrame, sample_rows: int = SAMPLE_ROWS) -> LanguageModel:
     """Fit on a sample of the (doc_id, text, lang) rows with both set.
 
@@ -117,15 +148,24 @@ def fit_language_model(labelled: DataFrame, sample_rows: int = SAMPLE_ROWS) -> L
     place = F.pmod(F.xxhash64("doc_id"), F.lit(1 << 30)) / (1 << 30)
     sample = (labelled.join(F.broadcast(bounds), "lang").where((place < F.col("bound")) & F.col("text").isNotNull())
               .select("lang", "doc_id", counts("text").alias("counts")).collect())
+    sample = [r for r in sample if any(r["counts"])]
     if not sample:
-        return LanguageModel([], np.ones(DIMENSIONS, np.float32), np.zeros((0, DIMENSIONS), np.float32))
+        return LanguageModel([], np.ones(DIMENSIONS, np.float32), np.zeros((0, DIMENSIONS), np.float32),
+                             np.zeros((0, LENGTHS)))
     sample.sort()
-    rows = np.log1p(np.array([np.frombuffer(r["counts"], "<u4") for r in sample], np.float32))
-    weights = (np.log((1 + len(rows)) / (1 + np.count_nonzero(rows, axis=0))) + 1).astype(np.float32)
-    rows = _unit(rows * weights)
-    labels = np.array([r["lang"] for r in sample])
-    centroids = {lang: _clusters(rows[labels == lang], CLUSTERS) for lang in sorted(set(labels.tolist()))}
-    return LanguageModel([lang for lang, c in centroids.items() for _ in c], weights, np.vstack(list(centroids.values())))
+    counted = np.array([np.frombuffer(r["counts"], "<u4") for r in sample], np.float32)
+    labels, rows, lengths = np.array([r["lang"] for r in sample]), np.log1p(counted), _length_class(counted)
+    turn, cosines = np.arange(len(rows)) % FOLDS, np.full(len(rows), np.nan)
+    for k in range(FOLDS):
+        weights, centroids = _fit(rows[turn != k], labels[turn != k])
+        for lang, learned in centroids.items():
+            left_out = (turn == k) & (labels == lang)
+            cosines[left_out] = (_unit(rows[left_out] * weights) @ learned.T).max(axis=1)
+    weights, centroids = _fit(rows, labels)
+    known = ~np.isnan(cosines)
+    bounds = {lang: _least_cosines(cosines[known & (labels == lang)], lengths[known & (labels == lang)]) for lang in centroids}
+    names = [lang for lang, c in centroids.items() for _ in c]
+    return LanguageModel(names, weights, np.vstack(list(centroids.values())), np.array([bounds[lang] for lang in names]))
 
 
 def prediction(model: LanguageModel, text: Column | str) -> Column:
