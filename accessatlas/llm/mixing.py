@@ -15,7 +15,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from accessatlas.llm.common import documents
+from accessatlas.llm.common import documents, sent_if_small
 from accessatlas.sources.store import materialize
 
 BLOCK_CHARS = 100_000
@@ -45,11 +45,13 @@ aggregate(
 def _blocks(docs: DataFrame, block_chars: int) -> DataFrame:
     """Number documents by source, bucket, block and place within the block.
 
-    A source is split over buckets of bounded size, so no task sorts all rows
-    of a large source; a block holds documents of one bucket."""
-    buckets = docs.count() // BUCKET_ROWS + 1
-    rows = docs.select("doc_id", "source", F.coalesce(F.length("text"), F.lit(0)).alias("chars"),
-                       F.pmod(F.xxhash64("doc_id"), F.lit(buckets)).alias("bucket"))
+    A large source is split over buckets of bounded size, so no task sorts all
+    its rows; a block holds documents of one bucket. The other sources have one
+    bucket each, so their blocks do not depend on the size of the table."""
+    buckets = docs.groupBy(F.col("source").alias("_source")).agg(F.expr(f"count(*) div {BUCKET_ROWS} + 1").alias("buckets"))
+    rows = (docs.select("doc_id", "source", F.coalesce(F.length("text"), F.lit(0)).alias("chars"))
+            .join(sent_if_small(buckets), F.col("source").eqNullSafe(F.col("_source")))
+            .select("doc_id", "source", "chars", F.pmod(F.xxhash64("doc_id"), F.col("buckets")).alias("bucket")))
     before = F.expr("sum(chars) OVER (PARTITION BY source, bucket ORDER BY doc_id, chars"
                     " ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) - chars")
     part = rows.withColumn("part", F.floor(before / block_chars))
