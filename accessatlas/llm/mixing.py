@@ -1,45 +1,62 @@
 """Interleaving of sources so that every stretch follows target weights.
 
-Documents are dealt into blocks per source. In each round a source has a fixed
-number of blocks to place, its share. Proportionate-fair scheduling gives its
-k-th block the window of slots in which an ideal, infinitely divisible mix
-would place it; the earliest deadline among the released blocks goes first.
-No source is then ever a whole block ahead of or behind its target.
-
-A round's schedule depends only on the counts of blocks in it, and counts only
-change where a source runs out, so few schedules serve any number of rounds.
+Documents are dealt into blocks per source. Proportionate-fair scheduling gives
+the k-th block of a source the window of slots in which an ideal, infinitely
+divisible mix would place it; the earliest deadline among the released blocks
+goes first. While the same sources last, none is a whole block ahead of or
+behind its target, however many there are and however small their weights.
+
+The driver makes the schedule from two numbers a source, its blocks and its
+weight; documents and blocks stay distributed.
 """
 
 from __future__ import annotations
 
+from heapq import heappop, heappush
+
+import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, LongType, StructField, StructType
 
 from accessatlas.llm.common import documents, sent_if_small
 from accessatlas.sources.store import materialize
 
 BLOCK_CHARS = 100_000
 BUCKET_ROWS = 50_000
+#: Slots of one source that are sent to the executors as one row.
 ROUND_SLOTS = 200
 WEIGHT_EXPONENT = 0.7
 
-# Slots 0 to total-1 of one round: at each, the released block with the earliest
-# deadline. Block k (from 0) of a source with n blocks is released at
-# floor(k * total / n) and due at ceil((k + 1) * total / n); ``done`` counts the
-# blocks placed, ``slots`` lists the source placed in each slot.
-EARLIEST_DEADLINE_FIRST = """
-aggregate(
-    sequence(0, total - 1),
-    named_struct('done', transform(counts, n -> 0), 'slots', cast(array() AS array<int>)),
-    (state, slot) -> transform(array(array_min(transform(
-        filter(sequence(0, size(counts) - 1),
-               i -> state.done[i] < counts[i] AND state.done[i] * total <= slot * counts[i] + counts[i] - 1),
-        i -> named_struct('due', ceil((state.done[i] + 1) * total / counts[i]), 'i', i))).i),
-        next -> named_struct(
-            'done', transform(state.done, (n, i) -> n + if(i = next, 1, 0)),
-            'slots', concat(state.slots, array(next))))[0],
-    state -> state.slots)
-"""
+
+def schedule(counts: list[int], weights: list[float]) -> np.ndarray:
+    """The source of each slot, for sources with so many blocks and such weights.
+
+    Time runs so that a source of weight w should place w blocks in a unit of
+    it: block k is released at k / w and due at (k + 1) / w. A slot takes 1 / W,
+    with W the weight of the sources whose last block is not yet due.
+    """
+    whole = sum(weights)
+    parts = [max(1, round(w / whole * 2**60)) for w in weights]  # whole numbers, so that W stays exact
+    left, active = list(counts), sum(parts)
+    waiting, ready = [(0.0, i) for i in range(len(parts))], []
+    ends = sorted(((n / part, part) for n, part in zip(counts, parts)), reverse=True)
+    slots, began, first = np.empty(sum(counts), np.int64), 0.0, 0.0  # W holds since this time and slot
+    for slot in range(len(slots)):
+        while ends and first + (ends[-1][0] - began) * active <= slot + 1:
+            over, part = ends.pop()
+            began, first, active = over, first + (over - began) * active, active - part
+        # Released before the slot ends; the last millionth is left to rounding errors.
+        end = began + (slot + 1 - 1e-6 - first) / active if active else float("inf")
+        while waiting and (waiting[0][0] < end or not ready):
+            _, i = heappop(waiting)
+            heappush(ready, ((counts[i] - left[i] + 1) / parts[i], i))
+        _, i = heappop(ready)
+        slots[slot] = i
+        left[i] -= 1
+        if left[i]:
+            heappush(waiting, ((counts[i] - left[i]) / parts[i], i))
+    return slots
 
 
 def _blocks(docs: DataFrame, block_chars: int) -> DataFrame:
@@ -66,9 +83,9 @@ def mix_sources(docs: DataFrame, weights: DataFrame | None = None, block_chars:
 
     ``weights`` has one row per source with a positive ``weight``; without it,
     a source weighs its size to the power of 0.7, which lifts small sources.
-    Weights are rounded to whole blocks of a round, one at least; a source
-    without a weight gets one block. No document is dropped or repeated: when
-    a source runs out, the others share its slots. A null source is a source.
+    A source without a weight has the least one given. No document is dropped
+    or repeated: when a source runs out, the others share its slots. A null
+    source is a source.
     """
     placed = materialize(_blocks(docs, block_chars))
     per_bucket = placed.groupBy("source", "bucket").agg((F.max("block") + 1).alias("n"))
@@ -81,25 +98,19 @@ def mix_sources(docs: DataFrame, weights: DataFrame | None = None, block_chars:
     else:
         given = weights.groupBy(F.col("source").alias("_source")).agg(F.max("weight").alias("weight"))
         sizes = sizes.join(given, F.col("source").eqNullSafe(F.col("_source")), "left").drop("_source")
-    share = F.expr(f"greatest(1, round(coalesce(weight / sum(weight) OVER (), 0) * {round_slots}))").cast("long")
-    blocks = (bases.join(sizes.select(F.col("source").alias("_source"), share.alias("share")),
-                         F.col("source").eqNullSafe(F.col("_source"))).drop("_source")
-              .withColumn("block", F.explode(F.expr("sequence(0L, n - 1L)")))
-              .withColumn("round", F.expr("(base + block) div share")).withColumn("k", F.expr("(base + block) % share")))
-    blocks = materialize(blocks.select("source", "bucket", "block", "round", "k"))
-    rounds = (blocks.groupBy("round", "source").agg(F.count("*").cast("int").alias("n"))
-              .groupBy("round").agg(F.sort_array(F.collect_list(F.struct("source", "n"))).alias("sources"),
-                                    F.sum("n").cast("int").alias("total"))
-              .withColumn("slots_before", F.expr("sum(total) OVER (ORDER BY round) - total")))
-    slots = (rounds.select("sources", "total").distinct().withColumn("counts", F.col("sources.n"))
-             .withColumn("slots", F.expr(EARLIEST_DEADLINE_FIRST))
-             .select("sources", F.posexplode("slots").alias("slot", "i"))
-             .select("sources", "slot", F.expr("sources[i].source").alias("source"))
-             .withColumn("k", F.expr("row_number() OVER (PARTITION BY sources, source ORDER BY slot) - 1")))
-    timed = (blocks.join(rounds, "round").alias("b")
-             .join(slots.alias("s"), F.expr("b.sources = s.sources AND b.source <=> s.source AND b.k = s.k"))
-             .select(F.col("b.source").alias("_source"), F.col("bucket").alias("_bucket"), F.col("block").alias("_block"),
-                     (F.col("slots_before") + F.col("s.slot")).alias("slot")))
+    sizes = sizes.select("source", "n", F.col("weight").cast("double").alias("weight")).collect()
+    least = min((r["weight"] for r in sizes if r["weight"]), default=1.0)
+    order = schedule([r["n"] for r in sizes], [r["weight"] or least for r in sizes])
+    by_source = np.split(np.argsort(order, kind="stable"), np.cumsum([r["n"] for r in sizes])[:-1]) if sizes else []
+    rows = [(r["source"], at // round_slots, mine[at : at + round_slots].tolist())
+            for r, mine in zip(sizes, by_source) for at in range(0, len(mine), round_slots)]
+    slots = docs.sparkSession.createDataFrame(rows, StructType([
+        StructField("_of", docs.schema["source"].dataType), StructField("part", LongType()), StructField("slots", ArrayType(LongType()))]))
+    blocks = (bases.withColumn("block", F.explode(F.expr("sequence(0L, n - 1L)")))
+              .select(F.col("source").alias("_source"), F.col("bucket").alias("_bucket"), F.col("block").alias("_block"),
+                      (F.col("base") + F.col("block")).alias("k")))
+    timed = (blocks.join(slots, F.expr(f"_source <=> _of AND k div {round_slots} = part"))
+             .select("_source", "_bucket", "_block", F.expr(f"slots[cast(k % {round_slots} AS int)]").alias("slot")))
     return (placed.join(timed, F.expr("source <=> _source AND bucket = _bucket AND block = _block"))
             .select("doc_id", "source", "slot", "place"))
 
