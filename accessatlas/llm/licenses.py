@@ -1,7 +1,8 @@
 """License notices in texts, by an exact set-similarity join with templates.
 
-Every line is a block of distinct words, and matches a template when it holds
-at least a given share of the template's words. Words are ordered by their
+A text's words, read across line breaks, are cut into overlapping blocks. A
+block matches a template when a passage in it, hardly longer than the template,
+holds at least a given share of the template's words. Words are ordered by their
 frequency in the corpus, rarest first. A matching block must hold one of the
 first words of the template (its prefix), must be long enough, and must have
 enough words left after the first common one; only blocks that pass these
@@ -62,42 +63,50 @@ def template_order(docs: DataFrame, templates: dict[str, list[str]]) -> list[str
 
 def license_blocks(docs: DataFrame, templates: dict[str, list[str]] = TEMPLATES,
                    containment: float = CONTAINMENT) -> DataFrame:
-    """Every (doc_id, line, label, share) where line number ``line`` (from 0)
-    holds at least ``containment`` of the words of a template of the label."""
+    """Every (doc_id, block, label, share) where a passage in block number
+    ``block`` (from 0) holds at least ``containment`` of the words of a template
+    of the label. The passage has at most 1 / ``containment`` times as many words
+    as the template; blocks overlap by the longest passage."""
     order = template_order(docs, templates)
     rank = {w: i for i, w in enumerate(order)}
-    rows, prefixes = [], set()
+    rows, prefixes, longest = [], set(), 1
     for label, texts in templates.items():
         for text in texts:
             words = sorted(set(text.split()), key=rank.get)
             least = math.ceil(containment * len(words) - 1e-9)
+            spread = math.ceil(len(text.split()) / containment - 1e-9)
+            longest = max(longest, spread)
             for place, word in enumerate(words[: len(words) - least + 1]):
                 prefixes.add(word)
-                rows.append((word, place, label, words, least))
+                rows.append((word, place, label, words, least, spread))
     index = docs.sparkSession.createDataFrame(
-        rows, "word string, place int, label string, template array<string>, least int")
+        rows, "word string, place int, label string, template array<string>, least int, spread int")
 
     any_prefix = " (?:" + "|".join(sorted(prefixes)) + ") "
-    lines = (docs.select("doc_id", "text").where(_spaced_words(F.col("text")).rlike(any_prefix))
-             .select("doc_id", F.posexplode(F.split("text", "\n", -1)).alias("line", "content"))
-             .withColumn("content", _spaced_words(F.col("content"))).where(F.col("content").rlike(any_prefix)))
+    cut = F.expr(f"transform(sequence(0, size(words) - 1, {longest}), i -> slice(words, i + 1, {2 * longest}))")
+    passages = (docs.select("doc_id", _spaced_words(F.col("text")).alias("spaced")).where(F.col("spaced").rlike(any_prefix))
+                .select("doc_id", F.split(F.trim("spaced"), " ").alias("words"))
+                .select("doc_id", F.posexplode(cut).alias("block", "content"))
+                .where(F.arrays_overlap("content", F.array(*map(F.lit, sorted(prefixes))))))
     ordered = F.array(*map(F.lit, order))
-    blocks = (lines.select("doc_id", "line", F.array_intersect(ordered, F.split("content", " ")).alias("words"))
-              .select("doc_id", "line", "words", F.posexplode("words").alias("at", "word")))
-    common = F.size(F.array_intersect("words", "template"))
+    blocks = (passages.select("doc_id", "block", "content", F.array_intersect(ordered, "content").alias("words"))
+              .select("doc_id", "block", "content", "words", F.posexplode("words").alias("at", "word")))
+    common = F.expr("""if(size(array_intersect(words, template)) < least, 0, array_max(transform(
+        sequence(1, greatest(1, size(content) - spread + 1)),
+        i -> size(array_intersect(slice(content, i, spread), template)))))""")
     return (blocks.join(F.broadcast(index), "word")
             .where((F.size("words") >= F.col("least"))
                    & (F.least(F.size("words") - F.col("at"), F.size("template") - F.col("place")) >= F.col("least")))
             .withColumn("common", common).where("common >= least")
-            .groupBy("doc_id", "line", "label").agg(F.max(F.col("common") / F.size("template")).alias("share")))
+            .groupBy("doc_id", "block", "label").agg(F.max(F.col("common") / F.size("template")).alias("share")))
 
 
 def scan_licenses(docs: DataFrame, containment: float = CONTAINMENT) -> DataFrame:
     """One row per document: its number of words, the places of the phrases in
-    ``PHRASES``, and the labels of phrases and of templates found in its lines.
+    ``PHRASES``, and the labels of phrases and of templates found in it.
 
     A null or empty text has no word and no label. ``score`` is the largest
-    share of a template that one line holds, and 1 where a phrase stands.
+    share of a template that one passage holds, and 1 where a phrase stands.
     """
     phrases = "|".join(PHRASES)
     spaced = docs.select("doc_id", _spaced_words(F.col("text")).alias("words"))
