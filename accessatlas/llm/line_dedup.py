@@ -21,7 +21,11 @@ from accessatlas.llm.text_hash import SubstringHashes, code_points, mix
 from accessatlas.sources.store import materialize
 
 MAX_EDITS = 2
+#: Least length of lines that are compared for near repeats.
 MIN_CHARS = 20
+#: Exact repeats that are cut from texts: those of 20 characters, or with 5 in a row
+#: of a script without spaces between words, where that is a phrase.
+CUT_LINES = r"^.{20}|[\u0E00-\u0EFF\u1000-\u109F\u1780-\u17FF\u3040-\u30FF\u3400-\u9FFF]{5}"
 CHUNK_CHARS = 1_000_000
 
 
@@ -40,10 +44,9 @@ def _chunks(batch: pa.RecordBatch) -> Iterator[tuple[np.ndarray, list[str]]]:
 
 
 class Lines:
-    """The lines of several texts, without white space at their ends; only
-    lines of at least ``min_chars`` characters count."""
+    """The lines of several texts that are not blank, without white space at their ends."""
 
-    def __init__(self, texts: list[str], min_chars: int) -> None:
+    def __init__(self, texts: list[str]) -> None:
         chars = code_points("\n".join(texts) + "\n")
         ends = np.flatnonzero(chars == 10)
         starts = np.concatenate([[0], ends[:-1] + 1])
@@ -54,7 +57,7 @@ class Lines:
         after, before = np.append(solid, len(chars)), np.concatenate([[-1], solid])
         starts, ends = (np.minimum(after[np.searchsorted(solid, starts)], ends),
                         before[np.searchsorted(solid, ends)] + 1)
-        kept = ends - starts >= min_chars
+        kept = ends > starts
         self.text, self.number = self.text[kept], self.number[kept]
         self.starts, self.ends = starts[kept], ends[kept]
         # Parities of hashed character pairs: an edit changes at most four of them.
@@ -65,10 +68,10 @@ class Lines:
         self.line = self.hashes.of(self.starts, self.ends)
 
 
-def segment_keys(lines: Lines, edits: int) -> tuple[np.ndarray, np.ndarray]:
-    """Keys of each line's own segments, and of the substrings at which it can
-    hold a segment of a line up to ``edits`` shorter; one row per line."""
-    length = lines.ends - lines.starts
+def segment_keys(lines: Lines, chosen: np.ndarray, edits: int) -> tuple[np.ndarray, np.ndarray]:
+    """Keys of each chosen line's own segments, and of the substrings at which it
+    can hold a segment of a line up to ``edits`` shorter; one row per line."""
+    starts, length = lines.starts[chosen], (lines.ends - lines.starts)[chosen]
     parts, own, probes = edits + 1, [], []
     for shorter in range(edits + 1):
         other = length - shorter
@@ -78,7 +81,7 @@ def segment_keys(lines: Lines, edits: int) -> tuple[np.ndarray, np.ndarray]:
             tag = mix((other * parts + i).astype(np.uint64))
             for shift in range(max(-i, shorter - (edits - i)), min(i, shorter + edits - i) + 1):
                 start = np.clip(place + shift, 0, length - size)
-                at = lines.starts + start
+                at = starts + start
                 probes.append(mix(lines.hashes.of(at, at + size) + tag))
                 if shorter == 0 and shift == 0:
                     own.append(probes[-1])
@@ -115,23 +118,23 @@ def within_edits(pairs: list[tuple[str, str]], edits: int) -> np.ndarray:
 
 
 def _lists(rows: np.ndarray, filled: np.ndarray) -> pa.Array:
-    """One list per line: its row of ``rows``, or nothing."""
+    """One list per line: the next of ``rows`` where it is filled, or nothing."""
     offsets = np.concatenate([[0], np.cumsum(filled * rows.shape[1])]).astype(np.int32)
-    return pa.ListArray.from_arrays(offsets, rows[filled].ravel().view(np.int64))
+    return pa.ListArray.from_arrays(offsets, rows.ravel().view(np.int64))
 
 
 def _occurrences(edits: int, min_chars: int):
-    """Every line with its hash; where a task meets a line first, also its keys."""
+    """Every line with its hash; where a task first meets one that is long enough, also its keys."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         seen = np.empty(0, np.uint64)
         for batch in batches:
             for ids, texts in _chunks(batch):
-                lines = Lines(texts, min_chars)
+                lines = Lines(texts)
                 new = np.zeros(len(lines.line), bool)
                 new[np.unique(lines.line, return_index=True)[1]] = True
-                new &= ~np.isin(lines.line, seen)
+                new &= (lines.ends - lines.starts >= min_chars) & ~np.isin(lines.line, seen)
                 seen = np.union1d(seen, lines.line[new])
-                own, probes = segment_keys(lines, edits)
+                own, probes = segment_keys(lines, new, edits)
                 yield pa.record_batch({"doc_id": ids[lines.text], "line_no": lines.number.astype(np.int32),
                                        "line": lines.line.view(np.int64), "sketch": lines.sketch.view(np.int64),
                                        "own": _lists(own, new), "probes": _lists(probes, new)})
@@ -180,7 +183,7 @@ def repeated_lines(docs: DataFrame, edits: int = MAX_EDITS, min_chars: int = MIN
     first_doc_id, where an equal or nearly equal line stands before it.
 
     The order is that of doc_id and line. Lines of fewer than ``min_chars``
-    characters, as well as null and empty texts, repeat nothing.
+    characters repeat only equal ones; blank lines and null texts, nothing.
     """
     docs = docs.where("doc_id IS NOT NULL AND text IS NOT NULL")
     found = materialize(docs.select("doc_id", "text").mapInArrow(
@@ -199,11 +202,14 @@ def repeated_lines(docs: DataFrame, edits: int = MAX_EDITS, min_chars: int = MIN
 def drop_repeated_lines(docs: DataFrame, edits: int = MAX_EDITS, min_chars: int = MIN_CHARS) -> DataFrame:
     """``docs`` without its repeated lines, n_chars set anew where it exists.
 
+    Of the short repeats only those that match ``CUT_LINES`` are cut: a closing
+    bracket or a one-word answer belongs to its text however often it occurs.
     Documents that had text and have no word left are dropped: all they held
     stands elsewhere. Documents without repeated lines stay as they are.
     """
     repeats = repeated_lines(docs, edits, min_chars).groupBy("doc_id").agg(F.collect_set("line_no").alias("_repeats"))
-    kept = F.array_join(F.filter(F.split("text", "\n", -1), lambda line, i: ~F.array_contains("_repeats", i)), "\n")
+    kept = F.array_join(F.filter(F.split("text", "\n", -1), lambda line, i: ~(
+        F.array_contains("_repeats", i) & F.regexp_replace(line, r"^[\s\xA0]+|[\s\xA0]+$", "").rlike(CUT_LINES))), "\n")
     joined = docs.join(repeats, "doc_id", "left").withColumn(
         "text", F.when(F.col("_repeats").isNull(), F.col("text")).otherwise(kept))
     if "n_chars" in docs.columns:
