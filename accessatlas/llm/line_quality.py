@@ -7,10 +7,10 @@ without them is rejected, as are very short and very repetitive ones.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from accessatlas.llm.common import documents
+from accessatlas.llm.common import documents, sent_if_small
 from accessatlas.sources.store import materialize
 
 SPACE = r"[\x20\x09-\x0D]"
@@ -20,6 +20,8 @@ WINDOW = 8
 #: A line is frequent from this many documents and this share of its host's documents on.
 FREQUENT_DOCUMENTS = 5
 FREQUENT_SHARE = 0.01
+#: In so many different documents a line is frequent, however large the host.
+FREQUENT_ANYWHERE = 1000
 #: Least share of a document's characters that must stand outside frequent lines.
 MIN_CONTENT_SHARE = 0.3
 
@@ -39,24 +41,29 @@ transform(array(transform(sequence(0, size(words) - {WINDOW}),
 
 
 def repetition_counts(docs: DataFrame) -> DataFrame:
-    """Counts of words, characters and repetitions of each text (null: empty)."""
+    """Each text with its counts of words, characters and repetitions (null: empty)."""
     text = F.coalesce("text", F.lit(""))
     words = F.filter(F.split(text, f"{SPACE}+"), lambda w: w != "")
     lines = F.filter(F.split(text, "\n", -1), lambda line: line.rlike(r"[^\x20\x09-\x0D]"))
     counted = docs.select(
-        "doc_id", F.transform(words, lambda w: F.xxhash64(w)).alias("words"), lines.alias("lines"),
+        "doc_id", "text", F.transform(words, lambda w: F.xxhash64(w)).alias("words"), lines.alias("lines"),
         F.length(F.regexp_replace(text, f"{SPACE}+", "")).cast("long").alias("word_chars"),
         F.length(F.regexp_replace(text, r"[^#*$%&|<>]+", "")).cast("long").alias("n_symbols"))
     return counted.select(
-        "doc_id", F.size("words").cast("long").alias("n_words"), "word_chars", "n_symbols",
+        "doc_id", "text", F.size("words").cast("long").alias("n_words"), "word_chars", "n_symbols",
         (F.size("lines") - F.size(F.array_distinct("lines"))).cast("long").alias("n_dup_lines"),
         F.when(F.size("words") < WINDOW, F.lit(0).cast("long")).otherwise(F.expr(REPEATED_WORDS)).alias("n_repeat_words"))
 
 
+def _line_key(line: Column) -> Column:
+    return F.xxhash64(F.regexp_replace(F.lower(F.trim(line)), "[0-9]+", "0"))
+
+
 def content_shares(docs: DataFrame, frequent_documents: int = FREQUENT_DOCUMENTS,
-                   frequent_share: float = FREQUENT_SHARE) -> DataFrame:
-    """Share of the characters outside frequent lines, for each doc_id that has
-    such lines.
+                   frequent_share: float = FREQUENT_SHARE,
+                   frequent_anywhere: int = FREQUENT_ANYWHERE) -> DataFrame:
+    """Share of the characters outside frequent lines, and the hashes of these
+    lines, for each doc_id that has such lines.
 
     Lines are compared by a hash, in lower case, without white space at the
     ends and with every number read as 0. Documents of equal text count as one,
@@ -64,28 +71,33 @@ def content_shares(docs: DataFrame, frequent_documents: int = FREQUENT_DOCUMENTS
     """
     content = F.filter(F.split("text", "\n", -1), lambda line: line.rlike(r"[^\x20\x09-\x0D]"))
     normal = F.transform(content, lambda line: F.struct(
-        F.xxhash64(F.regexp_replace(F.lower(F.trim(line)), "[0-9]+", "0")).alias("line"), F.length(line).alias("chars")))
+        _line_key(line).alias("line"), F.length(line).alias("chars")))
     lines = materialize(docs.select("doc_id", "source", F.xxhash64("text").alias("text"), F.explode(normal).alias("l"))
                         .groupBy("doc_id", "source", "text", "l.line").agg(F.sum("l.chars").alias("chars")))
     hosts = (lines.select("source", "text").distinct().groupBy("source").agg(F.count("*").alias("documents"))
              .withColumnRenamed("source", "host"))
     frequent = (lines.select("source", "line", "text").distinct().groupBy("source", "line").agg(F.count("*").alias("n"))
                 .where(F.col("n") >= frequent_documents)
-                .join(hosts, F.expr("source <=> host")).where(F.col("n") > frequent_share * F.col("documents"))
+                .join(hosts, F.expr("source <=> host")).where((F.col("n") > frequent_share * F.col("documents")) | (F.col("n") >= frequent_anywhere))
                 .select("host", F.col("line").alias("frequent_line")))
     marked = lines.join(frequent, F.expr("source <=> host AND line = frequent_line"), "left")
     return (marked.groupBy("doc_id").agg(
-        F.sum("chars").alias("chars"), F.sum(F.when(F.col("frequent_line").isNull(), F.col("chars")).otherwise(0)).alias("own"))
-        .where("own < chars").select("doc_id", (F.col("own") / F.col("chars")).alias("content_share")))
+        F.sum("chars").alias("chars"), F.sum(F.when(F.col("frequent_line").isNull(), F.col("chars")).otherwise(0)).alias("own"),
+        F.collect_set("frequent_line").alias("frequent_lines"))
+        .where("own < chars").select("doc_id", (F.col("own") / F.col("chars")).alias("content_share"), "frequent_lines"))
 
 
 def judge_documents(docs: DataFrame) -> DataFrame:
     """One row per document with its counts, ``base_failed`` (too short or too
-    repetitive by itself), ``content_share`` and ``kept``. A null text is empty
+    repetitive by itself), ``content_share``, ``kept``, and ``content``, the text
+    without its frequent lines. A null text is empty
     and fails; a null source is a host of its own."""
-    shares = content_shares(docs).select(F.col("doc_id").alias("_doc_id"), "content_share")
+    shares = materialize(content_shares(docs).select(F.col("doc_id").alias("_doc_id"), "content_share", "frequent_lines"))
+    rest = F.filter(F.split("text", "\n", -1), lambda line: ~F.array_contains("frequent_lines", _line_key(line)))
     failed = (F.col("n_words") < MIN_WORDS) | (100 * F.col("n_repeat_words") > MAX_REPEATED_PERCENT * F.col("n_words"))
-    return (repetition_counts(docs).join(shares, F.col("doc_id") == F.col("_doc_id"), "left").drop("_doc_id")
+    return (repetition_counts(docs).join(sent_if_small(shares), F.col("doc_id") == F.col("_doc_id"), "left")
+            .withColumn("content", F.when(F.col("frequent_lines").isNull(), F.col("text")).otherwise(F.array_join(rest, "\n")))
+            .drop("_doc_id", "text", "frequent_lines")
             .withColumn("base_failed", failed).withColumn("content_share", F.coalesce("content_share", F.lit(1.0)))
             .withColumn("kept", ~F.col("base_failed") & (F.col("content_share") >= MIN_CONTENT_SHARE)))
 
