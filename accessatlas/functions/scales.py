@@ -21,6 +21,7 @@ ACCESS_RIGHT_LEVELS = [
 ]
 
 # Level names, strongest first.
+WRITE_LEVEL = 3
 LEVEL_NAMES = [(5, "Admin"), (4, "Reshare"), (3, "Write"), (2, "Build"), (1, "Read")]
 
 # Grant sources of an access path.

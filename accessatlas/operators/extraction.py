@@ -12,34 +12,39 @@ from accessatlas.functions.text import classify_error, is_guid_shaped
 from accessatlas.operators.silver import latest_scan_payloads, onelake_status
 from accessatlas.sources.raw import COPY_COLUMNS, latest_landing
 
-_USER_REF = "array<struct<graphId:string,principalType:string>>"
-_ELEMENT_USERS = "array<struct<users:array<struct<graphId:string,principalType:string>>>>"
+_USER_REFS = "array<struct<graphId:string,principalType:string>>"
+
+
+def scan_user_refs(scanner_payload: DataFrame) -> DataFrame:
+    """Entries (snapshot_date, u) of every list named ``users`` in the latest
+    scans, however deep it lies.
+
+    The text is cut before each such list. A list is parsed from its part, of
+    which parsing ignores the rest; a list that holds another one is cut short
+    there, and is parsed from the whole text that follows.
+    """
+    latest = latest_landing(scanner_payload, F.lower(F.get_json_object("payload", "$.id")), COPY_COLUMNS["scanner_payload"])
+    parts = latest.select("snapshot_date", F.split("payload", r'"users"\s*:').alias("parts"))
+    rest = lambda i: F.concat_ws('"users":', F.slice("parts", i + 1, F.size("parts")))
+    lists = F.transform("parts", lambda part, i: F.when(
+        (i > 0) & part.rlike(r"^\s*\["), F.coalesce(F.from_json(part, _USER_REFS), F.from_json(rest(i), _USER_REFS))))
+    return parts.select("snapshot_date", F.explode(lists).alias("users")).select("snapshot_date", F.explode("users").alias("u"))
 
 
 def referenced_principals(workspace_access: DataFrame, scanner_payload: DataFrame,
                           onelake_security: DataFrame) -> DataFrame:
     """Every principal id a grant or membership references, per day.
 
-    Sources in order: workspace role holders, ``users`` lists of the scan
-    (workspace level and inside every collection element), data-access role
-    members. The type hint is the smallest non-empty hint of the earliest
+    Sources in order: workspace role holders, ``users`` lists of the scan at any
+    depth, data-access role members. The type hint is the smallest non-empty hint of the earliest
     source that has one.
     """
     ws = (latest_landing(workspace_access, F.lower("workspaceId"), COPY_COLUMNS["workspace_access"])
           .select("snapshot_date", F.explode("accessDetails").alias("d"))
           .select("snapshot_date", F.col("d.principal.id").alias("raw_id"),
                   F.col("d.principal.type").alias("hint"), F.lit(1).alias("source")))
-    entries = (latest_scan_payloads(scanner_payload)
-               .select("snapshot_date", F.explode("fields").alias("key", "value"))
-               .where(F.col("value").rlike(r"^\s*\[")))
-    top_users = (entries.where(F.col("key") == "users")
-                 .select("snapshot_date", F.explode(F.from_json("value", _USER_REF)).alias("u")))
-    nested_users = (entries.where(F.col("key") != "users")
-                    .select("snapshot_date", F.explode(F.from_json("value", _ELEMENT_USERS)).alias("e"))
-                    .select("snapshot_date", F.explode("e.users").alias("u")))
-    scan = (top_users.unionByName(nested_users)
-            .select("snapshot_date", F.col("u.graphId").alias("raw_id"),
-                    F.col("u.principalType").alias("hint"), F.lit(2).alias("source")))
+    scan = scan_user_refs(scanner_payload).select(
+        "snapshot_date", F.col("u.graphId").alias("raw_id"), F.col("u.principalType").alias("hint"), F.lit(2).alias("source"))
     lake = (latest_landing(onelake_security, F.lower("itemId"), COPY_COLUMNS["onelake_security"])
             .select("snapshot_date", F.explode("roles").alias("r"))
             .select("snapshot_date", F.explode("r.members.microsoftEntraMembers").alias("m"))

@@ -14,7 +14,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from accessatlas.operators import changes, extraction, health, kpis, measures, panes, validation
+from accessatlas.operators import changes, extraction, health, kpis, measures, panes, reviews, validation
 from accessatlas.operators.silver import latest_onelake_security
 from accessatlas.plans.model import AccessModel
 from accessatlas.sources.raw import COPY_COLUMNS, latest_landing
@@ -475,3 +475,52 @@ def onelake_security_pane(spark: SparkSession, data_dir: str) -> DataFrame:
 def peer_access_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
     m = _m(spark, data_dir)
     return panes.peer_access_outliers(m.fact_access_summary, m.principals_by_day)
+
+
+# -- reviews -------------------------------------------------------------------
+
+def access_periods(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Since when and until when each principal reached each item, and at what level."""
+    return reviews.access_periods(_m(spark, data_dir).fact_access_summary)
+
+
+def grant_removal_impact(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Access that would vanish, weaken or stay if a group or data-access role lost its grants."""
+    return reviews.grant_removal_impact(_m(spark, data_dir).access_paths)
+
+
+def secured_item_readers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which row and column rules apply to everyone who reaches a secured item."""
+    m = _m(spark, data_dir)
+    return reviews.secured_item_readers(m.fact_access_summary, m.fact_data_security, m.group_closure)
+
+
+def access_blind_spots(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Workspaces, items and groups whose permissions could not be fully read."""
+    m = _m(spark, data_dir)
+    return reviews.access_blind_spots(
+        m.raw("workspace_access"), extraction.scannable_workspaces(m.silver_workspaces), m.raw("scanner_payload"),
+        m.silver_onelake_coverage, m.silver_model_coverage, m.silver_groups)
+
+
+def workspace_drilldown(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Paths, principals and risky paths from workspace to item type to item."""
+    return reviews.workspace_drilldown(_m(spark, data_dir).flagged_paths)
+
+
+def item_360_risk(spark: SparkSession, data_dir: str, item: str | None = None, day: str | None = None) -> DataFrame:
+    """The paths behind each risk flag, of all items and days or of one."""
+    m = _m(spark, data_dir)
+    return reviews.item_360_risk(m.fact_effective_access, m.dim_principal, item, day)
+
+
+def validation_differences(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Items that only the platform's listing or only the computed access contains."""
+    m = _m(spark, data_dir)
+    return reviews.validation_differences(m.silver_principals, m.raw("access_entities"), m.fact_access_summary, m.silver_items)
+
+
+def dormant_access(spark: SparkSession, data_dir: str, day: str | None = None, idle_days: int = 7) -> DataFrame:
+    """Access that is granted but not used; the platform's listing stands in for an activity log."""
+    m = _m(spark, data_dir)
+    return reviews.dormant_access(m.fact_access_summary, m.raw("access_entities"), day, idle_days)
