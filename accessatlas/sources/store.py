@@ -8,6 +8,7 @@ and leaves every other day's files untouched.
 from __future__ import annotations
 
 import uuid
+from weakref import WeakKeyDictionary
 
 from pyspark import StorageLevel
 from pyspark.errors import AnalysisException
@@ -18,6 +19,10 @@ from pyspark.sql.types import StructType
 from accessatlas.session import checkpoint_dir
 
 
+# Where ``materialize`` stored the tables that this process still holds.
+_STORED: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
+
+
 def materialize(df: DataFrame) -> DataFrame:
     """Cut the lineage of an intermediate result.
 
@@ -31,13 +36,27 @@ def materialize(df: DataFrame) -> DataFrame:
     folder = checkpoint_dir(spark)
     if folder:
         path = f"{folder.rstrip('/')}/accessatlas-{uuid.uuid4().hex}"
-        df.write.parquet(path)
-        return spark.read.parquet(path)
+        df.write.option("compression", "zstd").parquet(path)
+        stored = spark.read.parquet(path)
+        _STORED[stored] = path
+        return stored
     kept = df.persist(StorageLevel.MEMORY_AND_DISK)
     kept.count()
     return kept
 
 
+def discard(*tables: DataFrame) -> None:
+    """Free the space of intermediate results of ``materialize`` that nothing reads any more."""
+    for df in tables:
+        path = _STORED.pop(df, None)
+        if path is None:
+            df.unpersist()
+        else:
+            context = df.sparkSession.sparkContext
+            folder = context._jvm.org.apache.hadoop.fs.Path(path)
+            folder.getFileSystem(context._jsc.hadoopConfiguration()).delete(folder, True)
+
+
 def store_path(root: str, table: str) -> str:
     return f"{root.rstrip('/')}/{table}"
 
