@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from accessatlas.sources.store import materialize
+from accessatlas.sources.store import discard, materialize
 
 
 def _star(edges: DataFrame, large: bool) -> DataFrame:
@@ -38,7 +38,8 @@ def connected_components(edges: DataFrame) -> DataFrame:
     current = edges.select(F.col(a).alias("a"), F.col(b).alias("b")).where("a <> b").distinct()
     seen = None
     while True:
-        current = materialize(_star(_star(current, large=True), large=False))
+        before, current = current, materialize(_star(_star(current, large=True), large=False))
+        discard(before)
         state = current.agg(F.count("*"), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first()
         if state == seen:
             return current.select(F.col("a").alias("node"), F.col("b").alias("component")).union(

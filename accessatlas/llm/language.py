@@ -11,6 +11,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from dataclasses import dataclass
+from zlib import compress, decompress
 
 import numpy as np
 import pandas as pd
@@ -110,10 +111,18 @@ def _clusters(rows: np.ndarray, count: int) -> np.ndarray:
     return centroids
 
 
-def _fit(rows: np.ndarray, labels: np.ndarray) -> tuple[np.ndarray, dict[str, np.ndarray]]:
-    """Weights of the n-grams, and the centroids of each language."""
-    weights = (np.log((1 + len(rows)) / (1 + np.count_nonzero(rows, axis=0))) + 1).astype(np.float32)
-    return weights, {lang: _clusters(_unit(rows[labels == lang] * weights), CLUSTERS) for lang in sorted(set(labels.tolist()))}
+def _counts(packed: np.ndarray) -> np.ndarray:
+    """One row of n-gram counts for each text of the sample that is named."""
+    return np.array([np.frombuffer(decompress(x), "<u4") for x in packed], np.float32).reshape(-1, DIMENSIONS)
+
+
+def _fit(packed: np.ndarray, labels: np.ndarray) -> tuple[np.ndarray, dict[str, np.ndarray]]:
+    """Weights of the n-grams, and the centroids of each language. The counts
+    of one language at a time are unpacked."""
+    languages = sorted(set(labels.tolist()))
+    texts_with = sum(np.count_nonzero(_counts(packed[labels == lang]), axis=0) for lang in languages)
+    weights = (np.log((1 + len(packed)) / (1 + texts_with)) + 1).astype(np.float32)
+    return weights, {lang: _clusters(_unit(np.log1p(_counts(packed[labels == lang])) * weights), CLUSTERS) for lang in languages}
 
 
 def _least_cosines(cosines: np.ndarray, lengths: np.ndarray) -> np.ndarray:
@@ -143,25 +152,27 @@ def fit_language_model(labelled: DataFrame, sample_rows: int = SAMPLE_ROWS) -> L
 
     @F.pandas_udf("binary")
     def counts(texts: pd.Series) -> pd.Series:
-        return texts.map(lambda t: ngram_counts(letters(t)).astype("<u4").tobytes())
+        found = (ngram_counts(letters(t)).astype("<u4") for t in texts)
+        return pd.Series([compress(x.tobytes(), 1) if x.any() else b"" for x in found], dtype=object)
 
     place = F.pmod(F.xxhash64("doc_id"), F.lit(1 << 30)) / (1 << 30)
     sample = (labelled.join(F.broadcast(bounds), "lang").where((place < F.col("bound")) & F.col("text").isNotNull())
               .select("lang", "doc_id", counts("text").alias("counts")).collect())
-    sample = [r for r in sample if any(r["counts"])]
+    sample = sorted(r for r in sample if r["counts"])
     if not sample:
         return LanguageModel([], np.ones(DIMENSIONS, np.float32), np.zeros((0, DIMENSIONS), np.float32),
                              np.zeros((0, LENGTHS)))
-    sample.sort()
-    counted = np.array([np.frombuffer(r["counts"], "<u4") for r in sample], np.float32)
-    labels, rows, lengths = np.array([r["lang"] for r in sample]), np.log1p(counted), _length_class(counted)
-    turn, cosines = np.arange(len(rows)) % FOLDS, np.full(len(rows), np.nan)
+    labels, packed = np.array([r["lang"] for r in sample]), np.array([r["counts"] for r in sample], object)
+    turn, cosines, lengths = np.arange(len(packed)) % FOLDS, np.full(len(packed), np.nan), np.zeros(len(packed), int)
     for k in range(FOLDS):
-        weights, centroids = _fit(rows[turn != k], labels[turn != k])
-        for lang, learned in centroids.items():
+        weights, centroids = _fit(packed[turn != k], labels[turn != k])
+        for lang in sorted(set(labels[turn == k].tolist())):
             left_out = (turn == k) & (labels == lang)
-            cosines[left_out] = (_unit(rows[left_out] * weights) @ learned.T).max(axis=1)
-    weights, centroids = _fit(rows, labels)
+            counted = _counts(packed[left_out])
+            lengths[left_out] = _length_class(counted)
+            if lang in centroids:
+                cosines[left_out] = (_unit(np.log1p(counted) * weights) @ centroids[lang].T).max(axis=1)
+    weights, centroids = _fit(packed, labels)
     known = ~np.isnan(cosines)
     bounds = {lang: _least_cosines(cosines[known & (labels == lang)], lengths[known & (labels == lang)]) for lang in centroids}
     names = [lang for lang, c in centroids.items() for _ in c]

@@ -26,6 +26,8 @@ MIN_CHARS = 20
 #: Exact repeats that are cut from texts: those of 20 characters, or with 5 in a row
 #: of a script without spaces between words, where that is a phrase.
 CUT_LINES = r"^.{20}|[\u0E00-\u0EFF\u1000-\u109F\u1780-\u17FF\u3040-\u30FF\u3400-\u9FFF]{5}"
+#: Documents that keep a lesser share of their characters are copies with small changes.
+LEAST_OWN_SHARE = 0.2
 CHUNK_CHARS = 1_000_000
 
 
@@ -204,19 +206,20 @@ def drop_repeated_lines(docs: DataFrame, edits: int = MAX_EDITS, min_chars: int
 
     Of the short repeats only those that match ``CUT_LINES`` are cut: a closing
     bracket or a one-word answer belongs to its text however often it occurs.
-    Documents that had text and have no word left are dropped: all they held
-    stands elsewhere. Documents without repeated lines stay as they are.
+    Documents that had text and have no word left, or under a fifth of their
+    characters, are dropped: what they held stands elsewhere. Documents without
+    repeated lines stay as they are.
     """
     repeats = repeated_lines(docs, edits, min_chars).groupBy("doc_id").agg(F.collect_set("line_no").alias("_repeats"))
     kept = F.array_join(F.filter(F.split("text", "\n", -1), lambda line, i: ~(
         F.array_contains("_repeats", i) & F.regexp_replace(line, r"^[\s\xA0]+|[\s\xA0]+$", "").rlike(CUT_LINES))), "\n")
-    joined = docs.join(repeats, "doc_id", "left").withColumn(
-        "text", F.when(F.col("_repeats").isNull(), F.col("text")).otherwise(kept))
+    joined = docs.join(repeats, "doc_id", "left").withColumn("_repeats", F.when(F.col("_repeats").isNotNull(), kept))
+    own = F.col("_repeats").rlike(r"\S") & (F.length("_repeats") >= LEAST_OWN_SHARE * F.length("text"))
+    joined = joined.where(F.col("_repeats").isNull() | own)
     if "n_chars" in docs.columns:
         joined = joined.withColumn("n_chars", F.when(F.col("_repeats").isNull(), F.col("n_chars"))
-                                   .otherwise(F.length("text").cast(docs.schema["n_chars"].dataType)))
-    return (joined.where(F.col("_repeats").isNull() | F.col("text").rlike(r"\S"))
-            .select(*[F.col(f"`{c}`") for c in docs.columns]))
+                                   .otherwise(F.length("_repeats").cast(docs.schema["n_chars"].dataType)))
+    return joined.withColumn("text", F.coalesce("_repeats", "text")).select(*[F.col(f"`{c}`") for c in docs.columns])
 
 
 def document_repeated_lines(spark: SparkSession, data_dir: str) -> DataFrame:

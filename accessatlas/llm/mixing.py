@@ -64,16 +64,19 @@ def _blocks(docs: DataFrame, block_chars: int) -> DataFrame:
 
     A large source is split over buckets of bounded size, so no task sorts all
     its rows; a block holds documents of one bucket. The other sources have one
-    bucket each, so their blocks do not depend on the size of the table."""
+    bucket each, so their blocks do not depend on the size of the table. A
+    document stands in the block in which it starts, and takes up as many as its
+    characters fill."""
     buckets = docs.groupBy(F.col("source").alias("_source")).agg(F.expr(f"count(*) div {BUCKET_ROWS} + 1").alias("buckets"))
     rows = (docs.select("doc_id", "source", F.coalesce(F.length("text"), F.lit(0)).alias("chars"))
             .join(sent_if_small(buckets), F.col("source").eqNullSafe(F.col("_source")))
             .select("doc_id", "source", "chars", F.pmod(F.xxhash64("doc_id"), F.col("buckets")).alias("bucket")))
     before = F.expr("sum(chars) OVER (PARTITION BY source, bucket ORDER BY doc_id, chars"
                     " ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) - chars")
-    part = rows.withColumn("part", F.floor(before / block_chars))
-    return (part.withColumn("block", F.expr("dense_rank() OVER (PARTITION BY source, bucket ORDER BY part)") - 1)
-            .withColumn("place", F.expr("row_number() OVER (PARTITION BY source, bucket, part ORDER BY doc_id, chars)") - 1))
+    return (rows.withColumn("before", before)
+            .withColumns({"block": F.floor(F.col("before") / block_chars),
+                          "last": F.floor((F.col("before") + F.greatest("chars", F.lit(1)) - 1) / block_chars)})
+            .withColumn("place", F.expr("row_number() OVER (PARTITION BY source, bucket, block ORDER BY doc_id, chars)") - 1))
 
 
 def mix_sources(docs: DataFrame, weights: DataFrame | None = None, block_chars: int = BLOCK_CHARS,
@@ -88,7 +91,7 @@ def mix_sources(docs: DataFrame, weights: DataFrame | None = None, block_chars:
     source is a source.
     """
     placed = materialize(_blocks(docs, block_chars))
-    per_bucket = placed.groupBy("source", "bucket").agg((F.max("block") + 1).alias("n"))
+    per_bucket = placed.groupBy("source", "bucket").agg((F.max("last") + 1).alias("n"))
     earlier = F.expr("sum(n) OVER (PARTITION BY source ORDER BY bucket"
                      " ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) - n")
     bases = per_bucket.withColumn("base", earlier)
@@ -116,9 +119,11 @@ def mix_sources(docs: DataFrame, weights: DataFrame | None = None, block_chars:
 
 
 def in_mixed_order(docs: DataFrame, weights: DataFrame | None = None) -> DataFrame:
-    """``docs`` with the rows in mixed order, from the first file to the last."""
-    order = mix_sources(docs, weights).select(F.col("doc_id").alias("_doc_id"), "slot", "place")
-    return (docs.join(order, F.col("doc_id").eqNullSafe(F.col("_doc_id"))).orderBy("slot", "place")
+    """``docs`` with the rows in mixed order, from the first file to the last.
+    Rows that repeat a doc_id stay together, at the place of the first."""
+    order = (mix_sources(docs, weights).groupBy(F.col("doc_id").alias("_doc_id"))
+             .agg(F.min(F.struct("slot", "place")).alias("_order")))
+    return (docs.join(order, F.col("doc_id").eqNullSafe(F.col("_doc_id"))).orderBy("_order")
             .select(*[F.col(f"`{c}`") for c in docs.columns]))
 
 

@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 from accessatlas.llm.common import documents, pick_documents, sent_if_small
 from accessatlas.llm.components import connected_components
 from accessatlas.llm.text_hash import mix, shingle_set
-from accessatlas.sources.store import materialize
+from accessatlas.sources.store import discard, materialize
 
 CLASS_RATIO = 1.5
 OVERLAP_FRAGMENTS = 4
@@ -189,22 +189,25 @@ def near_duplicate_groups(docs: DataFrame, size: int = 5, percent: int = 80) ->
               .where("least < most and region >= 0").select("signature"))
     member = ["doc", "n_shingles", "fragments", "sketch"]
     regions = originals.select(*member, "region").dropDuplicates(["doc", "region"])
-    candidates = materialize(signatures.join(shared, "signature").distinct()
-                             .join(regions, ["doc", "region"]).select("signature", *member))
+    sharing = materialize(signatures.join(shared, "signature").distinct()
+                          .join(regions, ["doc", "region"]).select("signature", *member))
+    discard(profiles)
     # Most equal fragments are chance finds: keep documents with a likely partner.
-    candidates = materialize(candidates.alias("x").join(
-        candidates.alias("y"), (F.col("x.signature") == F.col("y.signature")) & (F.col("x.doc") != F.col("y.doc"))
+    likely = materialize(sharing.alias("x").join(
+        sharing.alias("y"), (F.col("x.signature") == F.col("y.signature")) & (F.col("x.doc") != F.col("y.doc"))
         & _may_be_similar("x", "y", percent), "left_semi"))
+    discard(sharing)
 
-    wanted = materialize(candidates.select(F.col("doc").alias("doc_id")).distinct())
+    wanted = materialize(likely.select(F.col("doc").alias("doc_id")).distinct())
     fragments = materialize(pick_documents(docs, wanted).dropDuplicates(["doc_id"])
                             .mapInArrow(_fragments(size), "doc long, fragment int, grams array<long>"))
 
     # In a group of near copies, the original shares more fragments than any copy
     # does: as the leader, it is similar to most of them.
-    shared_by = candidates.groupBy("signature").agg(F.count("*").alias("shared_by"))
-    central = candidates.join(shared_by, "signature").groupBy("doc").agg(F.sum("shared_by").alias("central"))
-    candidates = materialize(candidates.join(central, "doc"))
+    shared_by = likely.groupBy("signature").agg(F.count("*").alias("shared_by"))
+    central = likely.join(shared_by, "signature").groupBy("doc").agg(F.sum("shared_by").alias("central"))
+    candidates = materialize(likely.join(central, "doc"))
+    discard(likely)
     leaders = candidates.groupBy("signature").agg(F.max(F.struct("central", *member)).alias("leader")).select(
         "signature", *[F.col(f"leader.{c}") for c in member])
     by_leader = candidates.alias("x").join(leaders.alias("y"), (F.col("x.signature") == F.col("y.signature"))
@@ -212,14 +215,15 @@ def near_duplicate_groups(docs: DataFrame, size: int = 5, percent: int = 80) ->
     links = materialize(_similar(_pairs(by_leader), fragments, percent))
     groups = connected_components(links)
 
-    placed = materialize(candidates.join(groups.withColumnRenamed("node", "doc"), "doc", "left")
-                         .withColumn("component", F.coalesce("component", "doc")))
-    apart = placed.groupBy("signature").agg(F.min("component").alias("least"), F.max("component").alias("most"))
-    placed = placed.join(apart.where("least < most").select("signature"), "signature")
+    placed_rows = materialize(candidates.join(groups.withColumnRenamed("node", "doc"), "doc", "left")
+                              .withColumn("component", F.coalesce("component", "doc")))
+    apart = placed_rows.groupBy("signature").agg(F.min("component").alias("least"), F.max("component").alias("most"))
+    placed = placed_rows.join(apart.where("least < most").select("signature"), "signature")
     across = placed.alias("x").join(placed.alias("y"), (F.col("x.signature") == F.col("y.signature"))
                                     & (F.col("x.doc") < F.col("y.doc")) & (F.col("x.component") != F.col("y.component"))
                                     & _may_be_similar("x", "y", percent))
     more = materialize(_similar(_pairs(across), fragments, percent))
+    discard(fragments, candidates, placed_rows)
     if not more.isEmpty():
         groups = connected_components(groups.where("node <> component").select("node", "component").union(more))
     return (members.join(groups.withColumnRenamed("node", "doc"), "doc", "left")
