@@ -28,7 +28,7 @@ MIN_CHARS = 20
 CUT_LINES = r"^.{20}|[\u0E00-\u0EFF\u1000-\u109F\u1780-\u17FF\u3040-\u30FF\u3400-\u9FFF]{5}"
 #: Documents that keep a lesser share of their characters are copies with small changes.
 LEAST_OWN_SHARE = 0.2
-CHUNK_CHARS = 1_000_000
+CHUNK_CHARS = 250_000
 
 
 def _chunks(batch: pa.RecordBatch) -> Iterator[tuple[np.ndarray, list[str]]]:

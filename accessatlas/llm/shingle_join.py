@@ -31,6 +31,8 @@ OVERLAP_FRAGMENTS = 4
 SKETCH_BITS = 512
 #: Most fragments in a region, few enough for its sketch to tell sets apart.
 REGION_FRAGMENTS = 128
+#: Documents whose profiles a task holds at a time.
+PROFILED_ROWS = 250
 
 
 @lru_cache(maxsize=4096)
@@ -90,9 +92,9 @@ def _profiles(size: int, similarity: float):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             ids = batch.column(0).to_pylist()
-            for at in range(0, len(ids), 1000):
+            for at in range(0, len(ids), PROFILED_ROWS):
                 rows = []
-                for doc_id, text in zip(ids[at : at + 1000], batch.column(1)[at : at + 1000]):
+                for doc_id, text in zip(ids[at : at + PROFILED_ROWS], batch.column(1)[at : at + PROFILED_ROWS]):
                     s = shingle_set(text.as_py(), size)
                     set_hash = int(mix(s).sum().astype(np.int64))
                     regions = fragment_regions(s, similarity) if len(s) else nothing

@@ -52,6 +52,19 @@ class SubstringHashes:
         return mix((self._sums[ends] - self._sums[starts]) * _inverse_powers[starts])
 
 
+#: Substrings that are hashed at a time, which bounds the prefix sums in memory.
+HASHED_AT_ONCE = 100_000
+
+
+def substring_hashes(chars: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """The hashes of substrings that follow each other."""
+    out = np.empty(len(starts), np.uint64)
+    for k in range(0, len(starts), HASHED_AT_ONCE):
+        a, b = starts[k : k + HASHED_AT_ONCE], ends[k : k + HASHED_AT_ONCE]
+        out[k : k + HASHED_AT_ONCE] = SubstringHashes(chars[a[0] : b[-1]]).of(a - a[0], b - a[0])
+    return out
+
+
 def word_hashes(text: str) -> np.ndarray:
     """One hash per word; words are runs of characters other than the space
     and the controls 9 to 13, with A-Z read as a-z."""
@@ -59,7 +72,7 @@ def word_hashes(text: str) -> np.ndarray:
     gap = np.ones(len(chars) + 2, bool)
     gap[1:-1] = (chars == 32) | ((chars - np.uint32(9)) < 5)
     edges = np.flatnonzero(gap[1:] != gap[:-1])
-    return SubstringHashes(chars).of(edges[0::2], edges[1::2])
+    return substring_hashes(chars, edges[0::2], edges[1::2])
 
 
 def shingle_set(text: str | None, size: int) -> np.ndarray:

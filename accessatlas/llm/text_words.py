@@ -13,12 +13,10 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from accessatlas.llm.text_hash import SubstringHashes
+from accessatlas.llm.text_hash import substring_hashes
 
 #: Bytes of text that a task works on at a time; a longer text is one block.
 BLOCK_BYTES = 8_000_000
-#: Words that are hashed at a time.
-HASHED_WORDS = 100_000
 
 
 class Words(NamedTuple):
@@ -68,8 +66,4 @@ def words_of(texts: pa.Array, separators: np.ndarray) -> Words:
     inner = offsets[(offsets > 0) & (offsets < len(chars))]  # a text's end also ends a word
     first[inner], last[inner - 1] = solid[inner + 1], solid[inner]
     starts, ends = np.flatnonzero(first), np.flatnonzero(last) + 1
-    hashes = np.empty(len(starts), np.uint64)
-    for k in range(0, len(starts), HASHED_WORDS):
-        a, b = starts[k : k + HASHED_WORDS], ends[k : k + HASHED_WORDS]
-        hashes[k : k + HASHED_WORDS] = SubstringHashes(chars[a[0] : b[-1]]).of(a - a[0], b - a[0])
-    return Words(chars, hashes, np.searchsorted(offsets, starts, "right") - 1, starts, ends)
+    return Words(chars, substring_hashes(chars, starts, ends), np.searchsorted(offsets, starts, "right") - 1, starts, ends)
