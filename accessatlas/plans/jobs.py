@@ -256,11 +256,12 @@ def build_gold_day(spark: SparkSession, data_dir: str, day: str | None = None,
     day = day or latest_day(spark, data_dir)
     ensure_silver(spark, data_dir, root, day)
     ensure_gold(spark, data_dir, root, day)
-    of_day = stored_model(spark, data_dir, root, F.col("snapshot_date") == day)
+    of_day = stored_model(spark, data_dir, root, F.col("snapshot_date") == day).keeping()
     upto = stored_model(spark, data_dir, root, F.col("snapshot_date") <= day)
     counts: list[tuple[str, int]] = []
     for name in GOLD_FACTS:
         counts.append((name, st.replace_day(getattr(of_day, name), f"{root}/gold", name, day)))
+    of_day.release()
     for name in GOLD_DIMENSIONS:
         if name == "dim_date":
             # The calendar is every stored path day up to this one.
@@ -399,23 +400,38 @@ def merge_workspace_dimension(stored: DataFrame, day_rows: DataFrame) -> DataFra
         F.greatest("s_last", "d_day").alias("last_seen_date"))
 
 
-def merge_dimension_day(spark: SparkSession, data_dir: str, day: str | None = None) -> DataFrame:
-    """The workspace dimension over all days, built by folding ``day`` into
-    the dimension of every other day."""
-    model = AccessModel(spark, data_dir)
-    day = day or latest_day(spark, data_dir)
-    per_day = model.workspaces_by_day
-    stored = gold.collapse_days(per_day.where(F.col("snapshot_date") != day), "workspace_id",
-                                gold.DIM_WORKSPACE_COLUMNS)
-    return merge_workspace_dimension(stored, per_day.where(F.col("snapshot_date") == day))
+DIMENSION_BUCKETS = 64
 
 
-def merge_dimension_into_store(spark: SparkSession, data_dir: str, day: str, store: str | None = None) -> int:
-    """Update the stored workspace dimension with one day, in place."""
-    root = store_root(spark, data_dir, store)
-    ensure_silver(spark, data_dir, root, day)
-    model = stored_model(spark, data_dir, root, F.col("snapshot_date") == day)
-    current = st.read_table(spark, f"{root}/gold", "dim_workspace")
-    merged = st.materialize(merge_workspace_dimension(current, model.workspaces_by_day))
-    st.write_whole(merged, f"{root}/gold", "dim_workspace")
-    return merged.count()
+def bucketed(dimension: DataFrame) -> DataFrame:
+    return dimension.withColumn("bucket", F.pmod(F.xxhash64("workspace_id"), F.lit(DIMENSION_BUCKETS)).cast("int"))
+
+
+def store_dimension(dimension: DataFrame, path: str) -> None:
+    """Store a workspace dimension in buckets of its key, replacing only those it has rows for."""
+    (bucketed(dimension).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+     .partitionBy("bucket").parquet(path))
+
+
+def merge_dimension_day(day_rows: DataFrame, path: str) -> list[int]:
+    """Fold one day's workspace rows into the dimension stored at ``path``.
+
+    Only buckets in which a row changes are written anew; they are returned. A
+    late day mostly lies between the first and last days already known, and so
+    changes little.
+    """
+    spark = day_rows.sparkSession
+    stored = bucketed(spark.read.parquet(path).drop("bucket"))
+    merged = st.materialize(bucketed(merge_workspace_dimension(stored, day_rows)))
+
+    def sums(rows: DataFrame, name: str) -> DataFrame:
+        content = F.xxhash64(*[F.coalesce(F.col(c).cast("string"), F.lit("\0")) for c in sorted(merged.columns)])
+        return rows.groupBy("bucket").agg(F.sum(content.cast("decimal(38,0)")).alias(name))
+
+    changed = (sums(merged, "new").join(sums(stored, "old"), "bucket", "left")
+               .where(~F.col("new").eqNullSafe(F.col("old"))))
+    buckets = sorted(r["bucket"] for r in changed.select("bucket").collect())
+    if buckets:
+        store_dimension(merged.where(F.col("bucket").isin(buckets)).drop("bucket"), path)
+    st.discard(merged)
+    return buckets

@@ -89,12 +89,21 @@ class AccessModel:
     def release_shared() -> None:
         """Unpersist and forget every shared model and closure of this process."""
         for model in list(_MODELS.values()):
-            for value in list(model.__dict__.values()):
-                if isinstance(value, DataFrame) and value.is_cached:
-                    value.unpersist()
+            model.release()
         _MODELS.clear()
         _CLOSURES.clear()
 
+    def keeping(self) -> "AccessModel":
+        """This model, which from now on persists the tables that others are built
+        from, so that a job writing many of them resolves access once."""
+        self._persist = True
+        return self
+
+    def release(self) -> None:
+        for value in list(self.__dict__.values()):
+            if isinstance(value, DataFrame) and value.is_cached:
+                value.unpersist()
+
     def _keep(self, df: DataFrame) -> DataFrame:
         """Persist a core table of a shared model (lazily, on first action)."""
         return df.persist() if self._persist else df

@@ -8,11 +8,12 @@ and leaves every other day's files untouched.
 from __future__ import annotations
 
 import uuid
+from collections.abc import Iterable
 from weakref import WeakKeyDictionary
 
 from pyspark import StorageLevel
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -83,14 +84,46 @@ def replace_day(df: DataFrame, root: str, table: str, day: str) -> int:
     """
     day_rows = df.where(F.col("snapshot_date") == day)
     write_days(day_rows, root, table)
-    spark = df.sparkSession
-    stored = read_day(spark, root, table, day, df.schema).count()
+    stored = read_day(df.sparkSession, root, table, day, df.schema).count()
     if stored == 0:
-        empty = spark.createDataFrame([], df.schema).drop("snapshot_date")
-        empty.write.mode("overwrite").parquet(f"{store_path(root, table)}/snapshot_date={day}")
+        clear_day(df, root, table, day)
     return stored
 
 
+def clear_day(df: DataFrame, root: str, table: str, day: str) -> None:
+    """Leave the day's folder with one empty file that has the columns of ``df``."""
+    empty = df.sparkSession.createDataFrame([], df.schema).drop("snapshot_date")
+    empty.coalesce(1).write.mode("overwrite").parquet(f"{store_path(root, table)}/snapshot_date={day}")
+
+
+def replace_days(df: DataFrame, root: str, table: str, days: Iterable[str]) -> None:
+    """Store ``df`` as the rows of ``days`` in one pass; days without rows are
+    cleared, and all other stored days keep their files."""
+    days, seen = sorted(days), Observation()
+    if days:
+        write_days(df.where(F.col("snapshot_date").isin(days))
+                   .observe(seen, F.collect_set("snapshot_date").alias("days")), root, table)
+        for day in sorted(set(days) - set(seen.get.get("days") or [])):
+            clear_day(df, root, table, day)
+
+
+def delete_rows(spark: SparkSession, root: str, table: str, condition: Column) -> dict[str, tuple[int, int]]:
+    """Delete the stored rows for which ``condition`` is true, not null.
+
+    Only days that hold such rows are written anew. Returns the number of rows
+    deleted and kept per stored day.
+    """
+    rows, goes = read_table(spark, root, table), F.coalesce(condition, F.lit(False))
+    counts = {r[0]: (r[1], r[2]) for r in
+              rows.groupBy("snapshot_date").agg(F.count_if(goes), F.count_if(~goes)).collect()}
+    hit = [day for day, (deleted, _) in counts.items() if deleted]
+    if hit:
+        left = materialize(rows.where(F.col("snapshot_date").isin(hit) & ~goes))
+        replace_days(left, root, table, hit)
+        discard(left)
+    return counts
+
+
 def stored_days(spark: SparkSession, root: str, table: str) -> list[str]:
     """Days present in a stored table (read from partition folders only)."""
     try:

@@ -71,8 +71,24 @@ def test_merge_dimension_law(spark):
         stored = spark.createDataFrame(stored.collect(), model.dim_workspace.schema)
     got = rows(stored.select(*gold.DIM_WORKSPACE_COLUMNS, "first_seen_date", "last_seen_date"))
     assert got == want
-    merged = jobs.merge_dimension_day(spark, path)
-    assert rows(merged.select(*gold.DIM_WORKSPACE_COLUMNS, "first_seen_date", "last_seen_date")) == want
+
+
+def test_late_day_rewrites_only_changed_buckets(spark):
+    """Made-up days: the late one knows one new workspace, and an older name of another."""
+    columns = [c for c in gold.DIM_WORKSPACE_COLUMNS if c not in ("workspace_id", "workspace_name")]
+    day_rows = lambda day, names: spark.createDataFrame(list(names.items()), "workspace_id string, workspace_name string").select(
+        "*", *[F.lit(None).cast("boolean" if c == "is_personal" else "string").alias(c) for c in columns], F.lit(day).alias("snapshot_date"))
+    path = f"{new_store()}/dim"
+    first, last = ({f"w{i}": f"{day} {i}" for i in range(40)} for day in ("a", "c"))
+    days = day_rows("2026-01-01", first).union(day_rows("2026-01-03", last))
+    jobs.store_dimension(gold.collapse_days(days, "workspace_id", gold.DIM_WORKSPACE_COLUMNS), path)
+    files = lambda: {r[0] for r in spark.read.parquet(path).select(F.input_file_name()).distinct().collect()}
+    before = files()
+    late = day_rows("2026-01-02", {"w1": "b 1", "new": "b new"})
+    assert len(jobs.merge_dimension_day(late, path)) == 1 and len(before - files()) <= 1
+    got = {r.workspace_id: (r.workspace_name, r.first_seen_date, r.last_seen_date) for r in spark.read.parquet(path).collect()}
+    assert len(got) == 41 and got["w1"] == ("c 1", "2026-01-01", "2026-01-03") and got["new"] == ("b new", "2026-01-02", "2026-01-02")
+    assert jobs.merge_dimension_day(late, path) == []
 
 
 def test_daily_refresh_reruns_and_restarts(spark):
