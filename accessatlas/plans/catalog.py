@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from accessatlas.operators import changes, extraction, health, kpis, measures, panes, reviews, validation
 from accessatlas.operators.silver import latest_onelake_security
 from accessatlas.plans.model import AccessModel
+from accessatlas.plans.star import with_dimensions
 from accessatlas.sources.raw import COPY_COLUMNS, latest_landing
 
 
@@ -339,44 +340,32 @@ def star_facts(m: AccessModel) -> dict[str, DataFrame]:
     }
 
 
-# Dimension columns that can group or filter a fact through its relationships.
-_ITEM_COLUMNS = ("item_name", "item_type", "workspace_name", "endorsement", "has_rls", "has_cls",
-                 "has_onelake_security")
-_PRINCIPAL_COLUMNS = ("display_name", "principal_type", "department", "is_guest", "is_orphaned")
-
-
-def with_dimensions(fact: DataFrame, m: AccessModel, columns: Sequence[str]) -> DataFrame:
-    """Join the dimension columns a grouping or filter needs (star filtering)."""
-    out = fact
-    item_cols = [c for c in columns if c in _ITEM_COLUMNS and c not in fact.columns]
-    if item_cols and "item_id" in fact.columns:
-        out = out.join(m.dim_item.select("item_id", *[F.col(c).alias(c) for c in item_cols]), ["item_id"], "left")
-    principal_cols = [c for c in columns if c in _PRINCIPAL_COLUMNS and c not in out.columns]
-    if principal_cols and "principal_id" in fact.columns:
-        out = out.join(m.dim_principal.select("principal_id", *principal_cols), ["principal_id"], "left")
-    if "capacity_id" in columns and "capacity_id" not in out.columns and "workspace_id" in out.columns:
-        out = out.join(m.dim_workspace.select("workspace_id", "capacity_id"), ["workspace_id"], "left")
-    return out
-
-
 def measures_by_dimension(spark: SparkSession, data_dir: str, table: str = "fact_effective_access",
                           group_by: Sequence[str] = ("snapshot_date", "item_type", "grant_source"),
                           measure_names: Sequence[str] | None = None,
                           filters: Mapping[str, object] | None = None) -> DataFrame:
-    """Any measures of one fact grouped by any fact or dimension columns.
+    """Any measures grouped by any fact or dimension columns.
 
+    Measures may come from several facts; those of a fact without rows in a
+    group are null there. Without names, all measures of ``table`` are given.
     ``filters`` maps a column to a value (equality); groups whose measures
     are all blank are dropped. A filter on ``snapshot_date`` leaves the days
     before it to measures over trailing windows.
     """
-    m = _m(spark, data_dir)
-    fact = star_facts(m)[table]
-    filters = dict(filters or {})
-    day = filters.pop("snapshot_date", None)
-    needed = [*group_by, *filters]
-    rows = with_dimensions(fact, m, needed)
+    m, filters = _m(spark, data_dir), dict(filters or {})
+    day, names = filters.pop("snapshot_date", None), measure_names or measures.measures_of(table)
     conds: list[Column] = [F.col(k) == v for k, v in filters.items()]
-    return measures.evaluate(rows, table, group_by, measure_names, conds, day=day)
+    facts, results = star_facts(m), []
+    for name in dict.fromkeys(measures.MEASURES[n].table for n in names):
+        rows = with_dimensions(facts[name], m, [*group_by, *filters])
+        own = [n for n in names if measures.MEASURES[n].table == name]
+        results.append(measures.evaluate(rows, name, group_by, own, conds, day=day))
+    if len(results) == 1:
+        return results[0]
+    every = results[0]
+    for rows in results[1:]:
+        every = every.unionByName(rows, allowMissingColumns=True)
+    return every.groupBy(*group_by).agg(*[F.max(c).alias(c) for c in map(measures.measure_key, names)])
 
 
 # -- panes ---------------------------------------------------------------------

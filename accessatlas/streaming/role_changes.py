@@ -8,6 +8,8 @@ changed), are recomputed from the state and rewritten by day.
 
 from __future__ import annotations
 
+from bisect import bisect_left, bisect_right
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -28,19 +30,12 @@ def fold_access_batch(batch: DataFrame, root: str) -> None:
     fold_latest(batch, root, "access_landings", F.lower("workspaceId"), COPY_COLUMNS["workspace_access"])
     landings = (spark.read.parquet(st.store_path(root, "access_landings"))
                 .select(*raw_schema("workspace_access").fieldNames()))
-    # Days whose changes can move: touched days and the next stored day.
-    days = sorted(r[0] for r in landings.select("snapshot_date").distinct().collect())
+    # Days are compared along those with any role. What can change are the
+    # touched days and, for each of them, the next day with roles.
+    days = sorted(r[0] for r in fact_workspace_role(silver_workspace_roles(landings)).select("snapshot_date").distinct().collect())
     touched = {r[0] for r in batch.select("snapshot_date").distinct().collect()}
-    affected = set(touched)
-    for d in touched:
-        later = [x for x in days if x > d]
-        if later:
-            affected.add(later[0])
-    needed = set(affected)
-    for d in affected:
-        earlier = [x for x in days if x < d]
-        if earlier:
-            needed.add(earlier[-1])
+    affected = touched | {days[at] for at in (bisect_right(days, d) for d in touched) if at < len(days)}
+    needed = affected | {days[at - 1] for at in (bisect_left(days, d) for d in affected) if at}
     rows = landings.where(F.col("snapshot_date").isin(sorted(needed)))
     changes = role_changes(fact_workspace_role(silver_workspace_roles(rows)), rows)
     out = st.materialize(changes.where(F.col("snapshot_date").isin(sorted(affected))))

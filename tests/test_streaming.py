@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import os
 import random
 import tempfile
@@ -10,7 +11,7 @@ from collections import Counter
 import pyarrow.parquet as pq
 
 from accessatlas.plans import catalog
-from accessatlas.sources.raw import table_path
+from accessatlas.sources.raw import raw_schema, table_path
 from accessatlas.streaming import role_changes, run_health, scan_items
 from tests.conftest import data_dir
 
@@ -62,3 +63,15 @@ def test_role_change_stream_equals_batch(spark):
     got = spark.read.parquet(f"{state}/role_changes").select(*role_changes.CHANGE_COLUMNS)
     want = catalog.role_changes(spark, source).select(*role_changes.CHANGE_COLUMNS)
     assert rows(got) == rows(want)
+
+
+def test_a_day_without_roles_does_not_part_its_neighbours(spark, tmp_path):
+    """Made-up landings, one per batch: no role on the second day, one gone on the third."""
+    at, role = dt.datetime(2026, 1, 1), lambda name: ((name, None, "User", None), ("Admin",))
+    for k, roles in enumerate([[role("a"), role("b")], [], [role("a")]], 1):
+        (spark.createDataFrame([("w", False, None, roles, f"2026-01-0{k}", at)], raw_schema("workspace_access"))
+         .coalesce(1).write.parquet(f"{tmp_path}/in/workspace_access{k}.parquet"))
+        role_changes.start(spark, f"{tmp_path}/in", f"{tmp_path}/state").awaitTermination()
+    stored = spark.read.parquet(f"{tmp_path}/state/role_changes")
+    assert [(r.snapshot_date, r.prev_snapshot_date, r.principal_id, r.change_type) for r in stored.collect()] == [
+        ("2026-01-03", "2026-01-01", "b", "Revoked")]
