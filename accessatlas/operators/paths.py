@@ -296,15 +296,14 @@ FACT_EFFECTIVE_ACCESS_COLUMNS = [
     "rls_rule_count", "cls_rule_count", "data_security_roles", "risk_flags", "is_risk"]
 
 
-def fact_effective_access(texts: DataFrame, flagged: DataFrame) -> DataFrame:
+def fact_effective_access(flagged: DataFrame) -> DataFrame:
     """Path-grain fact: one row per access path, with flags and rules.
 
     Of several route texts of a path, the first in order stands. ``flagged`` is
-    ``path_risk_flags`` keeping workspace_id, item_type and
-    granted_via_name.
+    ``path_risk_flags`` keeping workspace_id, item_type, granted_via_name and
+    access_path.
     """
-    one_text = texts.groupBy(*PATH_KEY).agg(F.min("access_path").alias("access_path"))
-    return (path_join(one_text, flagged)
+    return (flagged
             .select("snapshot_date", "principal_id", "item_id", "workspace_id", "item_type",
                     "grant_source", "granted_via_id", "granted_via_name", "is_via_group",
                     (~F.col("is_via_group")).alias("is_direct"), "permission_level",

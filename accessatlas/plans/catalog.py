@@ -492,6 +492,14 @@ def access_blind_spots(spark: SparkSession, data_dir: str) -> DataFrame:
         m.silver_onelake_coverage, m.silver_model_coverage, m.silver_groups)
 
 
+def access_change_causes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Why each access change happened: the item, a membership, a grant, or a source that could not be read."""
+    m = _m(spark, data_dir)
+    return reviews.access_change_causes(
+        changes.fact_access_change(m.fact_access_summary), access_blind_spots(spark, data_dir), m.silver_items,
+        m.group_closure.withColumnRenamed("member_id", "principal_id"), m.bridge_group_membership, m.fact_access_summary)
+
+
 def workspace_drilldown(spark: SparkSession, data_dir: str) -> DataFrame:
     """Paths, principals and risky paths from workspace to item type to item."""
     return reviews.workspace_drilldown(_m(spark, data_dir).flagged_paths)

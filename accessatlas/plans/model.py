@@ -315,7 +315,7 @@ class AccessModel:
         """Path risk flags keeping the path's descriptive columns."""
         return self._keep(paths.path_risk_flags(
             self.path_rows, self.principals_by_day, self.silver_onelake_roles,
-            self.principal_rule_counts, keep=("workspace_id", "item_type", "granted_via_name")))
+            self.principal_rule_counts, keep=("workspace_id", "item_type", "granted_via_name", "access_path")))
 
     @cached_property
     def path_risk_flags(self) -> DataFrame:
@@ -323,7 +323,7 @@ class AccessModel:
 
     @cached_property
     def fact_effective_access(self) -> DataFrame:
-        return paths.fact_effective_access(self.access_path_text, self.flagged_paths)
+        return paths.fact_effective_access(self.flagged_paths)
 
     # -- days ------------------------------------------------------------
     def latest_day(self, table: str = "workspace_feed") -> str | None:

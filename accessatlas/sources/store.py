@@ -53,9 +53,13 @@ def discard(*tables: DataFrame) -> None:
         if path is None:
             df.unpersist()
         else:
-            context = df.sparkSession.sparkContext
-            folder = context._jvm.org.apache.hadoop.fs.Path(path)
-            folder.getFileSystem(context._jsc.hadoopConfiguration()).delete(folder, True)
+            remove_folder(df.sparkSession, path)
+
+
+def remove_folder(spark: SparkSession, path: str) -> None:
+    """Delete a folder that the caller made itself, on whatever store it lies."""
+    folder = spark._jvm.org.apache.hadoop.fs.Path(path)
+    folder.getFileSystem(spark._jsc.hadoopConfiguration()).delete(folder, True)
 
 
 def store_path(root: str, table: str) -> str:

@@ -190,3 +190,53 @@ def test_user_lists_are_found_at_any_depth(spark):
     none = [spark.createDataFrame([], raw_schema(name)) for name in ("workspace_access", "onelake_security")]
     got = extraction.referenced_principals(none[0], table, none[1]).collect()
     assert sorted(r.principal_id for r in got) == ["a", "b", "c", "d", "e"]
+
+
+def test_change_causes_equal_brute_force(spark, folder, model):
+    changes = catalog.fact_access_change(spark, folder).collect()
+    gaps, items, holders, joined = defaultdict(set), set(), defaultdict(set), defaultdict(set)
+    for r in catalog.access_blind_spots(spark, folder).collect():
+        gaps[r.snapshot_date].add((r.gap, r.object_id))
+    for r in model.silver_items.collect():
+        items.add((r.snapshot_date, r.item_id))
+    for r in model.group_closure.collect():
+        holders[r.snapshot_date, r.member_id].add(r.group_id)
+    for r in model.bridge_group_membership.collect():
+        joined[r.snapshot_date, r.principal_id].add(r.group_id)
+    levels = levels_of(model.fact_access_summary)
+    expected = Counter()
+    for r in changes:
+        days = [r.snapshot_date, r.prev_snapshot_date]
+        high, low = days if r.new_permission_level > r.prev_permission_level else days[::-1]
+        level = max(r.new_permission_level, r.prev_permission_level)
+        unread = [i for gap, i in gaps[low] - gaps[high] if
+                  (gap == "OneLakeRoles" and i == r.item_id) or (gap in ("WorkspaceRoles", "ItemGrants") and i == r.workspace_id)
+                  or (gap == "GroupMembers" and i in holders[high, r.principal_id])]
+        groups = [g for g in joined[high, r.principal_id] - joined[low, r.principal_id]
+                  if all(levels.get((g, r.item_id), {}).get(day, -1) >= level for day in days)]
+        cause = ("Unread", min(unread)) if unread else ("Item", None) if (low, r.item_id) not in items else (
+            "Membership", min(groups)) if groups else ("Grant", None)
+        expected[r.snapshot_date, r.principal_id, r.item_id, r.change_type, *cause] += 1
+    assert rows(catalog.access_change_causes(spark, folder)) == expected
+
+
+def test_each_cause_of_a_change(spark):
+    """Made-up changes, one per cause, and one whose source is unread on both days."""
+    days = ("2026-01-01", "2026-01-02")
+    changes = spark.createDataFrame(
+        [(days[1], days[0], p, i, w, "Granted", 0, 2) for p, i, w in (
+            ("p1", "i1", "w1"), ("p2", "i2", "w2"), ("p3", "new", "w2"), ("p4", "i2", "w2"), ("p5", "i2", "w3"))]
+        + [(days[1], days[0], "p6", "i2", "w4", "Revoked", 2, 0)],
+        "snapshot_date string, prev_snapshot_date string, principal_id string, item_id string, workspace_id string,"
+        " change_type string, prev_permission_level int, new_permission_level int")
+    gaps = spark.createDataFrame([(days[0], "OneLakeRoles", "i1", "Error"), *[(d, "ItemGrants", "w3", "NotScanned") for d in days],
+                                  (days[1], "WorkspaceRoles", "w4", "Error")], "snapshot_date string, gap string, object_id string, status string")
+    items = spark.createDataFrame([(d, i) for d in days for i in ("i1", "i2")] + [(days[1], "new")], "snapshot_date string, item_id string")
+    members = spark.createDataFrame([(days[1], "g1", "p2"), (days[0], "g1", "p5"), (days[1], "g1", "p5")],
+                                    "snapshot_date string, group_id string, principal_id string")
+    summary = spark.createDataFrame([(d, "g1", "i2", 2) for d in days],
+                                    "snapshot_date string, principal_id string, item_id string, max_permission_level int")
+    got = reviews.access_change_causes(changes, gaps, items, members, members, summary).collect()
+    assert {r.principal_id: (r.cause, r.cause_id) for r in got} == {
+        "p1": ("Unread", "i1"), "p2": ("Membership", "g1"), "p3": ("Item", None), "p4": ("Grant", None),
+        "p5": ("Grant", None), "p6": ("Unread", "w4")}
