@@ -3,11 +3,13 @@
 Near repeats are found by an edit-distance join. A line is cut into one more
 segment than edits are allowed, so a near repeat holds at least one segment
 unchanged, at a place that the lengths bound. Lines that share such a segment
-are verified with a banded, bit-parallel edit distance.
+are verified with a banded, bit-parallel edit distance. Edits are characters in
+short lines and words in long ones, of which longer lines may differ in more.
 """
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterator
 
 import numpy as np
@@ -15,12 +17,18 @@ import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType
 
 from accessatlas.llm.common import documents, pick_documents
 from accessatlas.llm.text_hash import SubstringHashes, code_points, mix
 from accessatlas.sources.store import materialize
 
+#: Characters in which near repeats of fewer than ``LONG_WORDS`` words differ at most.
+#: Longer lines may differ in as many words, or in one for every ``LONG_WORDS`` of the
+#: shorter line, up to ``MOST_EDITS``: the band of the edit distance then fits into 64 bits.
 MAX_EDITS = 2
+LONG_WORDS = 20
+MOST_EDITS = 30
 #: Least length of lines that are compared for near repeats.
 MIN_CHARS = 20
 #: Exact repeats that are cut from texts: those of 20 characters, or with 5 in a row
@@ -29,6 +37,8 @@ CUT_LINES = r"^.{20}|[\u0E00-\u0EFF\u1000-\u109F\u1780-\u17FF\u3040-\u30FF\u3400
 #: Documents that keep a lesser share of their characters are copies with small changes.
 LEAST_OWN_SHARE = 0.2
 CHUNK_CHARS = 250_000
+#: What is cut from the ends of lines: controls, the space and the one that doesn't break.
+BLANKS = "".join(map(chr, [*range(33), 160]))
 
 
 def _chunks(batch: pa.RecordBatch) -> Iterator[tuple[np.ndarray, list[str]]]:
@@ -45,6 +55,22 @@ def _chunks(batch: pa.RecordBatch) -> Iterator[tuple[np.ndarray, list[str]]]:
         yield np.array(ids, np.int64), texts
 
 
+def _wide(chars: np.ndarray) -> np.ndarray:
+    """Characters of scripts without spaces between words: each counts as a word."""
+    ranges = [(0x0E00, 0x0EFF), (0x1000, 0x109F), (0x1780, 0x17FF), (0x3040, 0x30FF), (0x3400, 0x9FFF)]
+    return np.logical_or.reduce([(chars >= a) & (chars <= b) for a, b in ranges])
+
+
+def _parities(symbols: np.ndarray) -> np.ndarray:
+    """For each place, 64 parities of the hashed symbols before it."""
+    return np.concatenate([np.zeros(1, np.uint64), np.bitwise_xor.accumulate(np.left_shift(np.uint64(1), symbols & np.uint64(63)))])
+
+
+def allowed_edits(words: np.ndarray, edits: int = MAX_EDITS) -> np.ndarray:
+    """Words that may differ from a line of so many words or more."""
+    return np.clip(words // LONG_WORDS, edits, max(edits, MOST_EDITS))
+
+
 class Lines:
     """The lines of several texts that are not blank, without white space at their ends."""
 
@@ -55,19 +81,28 @@ class Lines:
         count = np.array([t.count("\n") + 1 for t in texts])
         self.text = np.repeat(np.arange(len(texts)), count)
         self.number = np.arange(len(starts)) - np.repeat(np.cumsum(count) - count, count)
-        solid = np.flatnonzero((chars > 32) & (chars != 160))
+        inked, wide = (chars > 32) & (chars != 160), _wide(chars)
+        solid = np.flatnonzero(inked)
         after, before = np.append(solid, len(chars)), np.concatenate([[-1], solid])
         starts, ends = (np.minimum(after[np.searchsorted(solid, starts)], ends),
                         before[np.searchsorted(solid, ends)] + 1)
         kept = ends > starts
         self.text, self.number = self.text[kept], self.number[kept]
         self.starts, self.ends = starts[kept], ends[kept]
-        # Parities of hashed character pairs: an edit changes at most four of them.
-        pairs = np.left_shift(np.uint64(1), mix(chars[:-1].astype(np.uint64) << np.uint64(32) | chars[1:]) & np.uint64(63))
-        parity = np.concatenate([np.zeros(1, np.uint64), np.bitwise_xor.accumulate(pairs)])
-        self.sketch = parity[np.maximum(self.ends - 1, self.starts)] ^ parity[self.starts]
-        self.hashes = SubstringHashes(chars)
+        self.chars, self.hashes = chars, SubstringHashes(chars)
         self.line = self.hashes.of(self.starts, self.ends)
+        joined = inked[1:] & inked[:-1] & ~wide[1:] & ~wide[:-1]  # a character and the next are of one word
+        first = np.flatnonzero(inked & np.concatenate([[True], ~joined]))
+        last = np.flatnonzero(inked & np.concatenate([~joined, [True]]))
+        self.words = self.hashes.of(first, last + 1)
+        self.first_word = np.searchsorted(first, self.starts)
+        self.n_words = np.searchsorted(first, self.ends) - self.first_word
+        self.long = self.n_words >= LONG_WORDS
+        # An edit changes at most four pairs of characters, or two words.
+        pairs = _parities(mix(chars[:-1].astype(np.uint64) << np.uint64(32) | chars[1:]))
+        words = _parities(self.words)
+        self.sketch = np.where(self.long, words[self.first_word + self.n_words] ^ words[self.first_word],
+                               pairs[np.maximum(self.ends - 1, self.starts)] ^ pairs[self.starts])
 
 
 def segment_keys(lines: Lines, chosen: np.ndarray, edits: int) -> tuple[np.ndarray, np.ndarray]:
@@ -90,12 +125,41 @@ def segment_keys(lines: Lines, chosen: np.ndarray, edits: int) -> tuple[np.ndarr
     return np.stack(own, 1), np.stack(probes, 1)
 
 
+def word_segment_keys(lines: Lines, chosen: np.ndarray, edits: int) -> tuple[list, list]:
+    """The same keys for long lines, cut by words: lists of (lines, keys).
+
+    All lines of a class, by the number of words in steps of ``LONG_WORDS``, have
+    segments of one size, so a line is probed once per class that its near
+    repeats may be in, not once per length.
+    """
+    first, count = lines.first_word[chosen], lines.n_words[chosen]
+    hashes, own, probes = SubstringHashes(lines.words), [], []
+    group = np.minimum(count // LONG_WORDS, MOST_EDITS)
+    lowest = np.clip((count - allowed_edits(count, edits)) // LONG_WORDS, 1, MOST_EDITS)
+    for c in range(int(lowest.min(initial=1)), int(group.max(initial=0)) + 1):
+        most = int(allowed_edits(np.array(c * LONG_WORDS), edits))
+        size = c * LONG_WORDS // (most + 1)
+        places = {i * size + shift for i in range(most + 1) for shift in range(max(-i, i - most), min(i, 2 * most - i) + 1)}
+        for found, which, at in ((own, group == c, range(0, (most + 1) * size, size)),
+                                 (probes, (lowest <= c) & (c <= group), sorted(places))):
+            line, place = np.meshgrid(np.flatnonzero(which), np.array(at), indexing="ij")
+            inside = place + size <= count[line]
+            line, start = line[inside], (first[line] + place)[inside]
+            found.append((chosen[line], hashes.of(start, start + size)))
+    return own, probes
+
+
 def within_edits(pairs: list[tuple[str, str]], edits: int) -> np.ndarray:
+    """Whether each pair of texts is at most ``edits`` characters apart."""
+    return symbols_within_edits([(code_points(a), code_points(b)) for a, b in pairs], edits)
+
+
+def symbols_within_edits(pairs: list[tuple[np.ndarray, np.ndarray]], edits: int) -> np.ndarray:
     """Whether each pair is at most ``edits`` insertions, deletions or
     replacements apart. One bit per diagonal of the band around the main one
     holds the differences of a column of the distance table; all pairs advance
     together."""
-    short, long = zip(*([code_points(x) for x in sorted(p, key=len)] for p in pairs))
+    short, long = zip(*(sorted(p, key=len) for p in pairs))
     m, n = np.array([len(x) for x in long]), np.array([len(x) for x in short])
     width = 2 * edits + 1
     rows = np.full((len(pairs), int(m.max(initial=0)) + 2 * edits + 1), 0xFFFFFFFF, np.uint32)
@@ -119,10 +183,11 @@ def within_edits(pairs: list[tuple[str, str]], edits: int) -> np.ndarray:
     return distance <= edits
 
 
-def _lists(rows: np.ndarray, filled: np.ndarray) -> pa.Array:
-    """One list per line: the next of ``rows`` where it is filled, or nothing."""
-    offsets = np.concatenate([[0], np.cumsum(filled * rows.shape[1])]).astype(np.int32)
-    return pa.ListArray.from_arrays(offsets, rows.ravel().view(np.int64))
+def _lists(count: int, found: list[tuple[np.ndarray, np.ndarray]]) -> pa.Array:
+    """The keys of each of ``count`` lines as a list, from pairs of (lines, keys)."""
+    owner, keys = (np.concatenate(x) for x in zip(*found))
+    offsets = np.concatenate([[0], np.cumsum(np.bincount(owner, minlength=count))]).astype(np.int32)
+    return pa.ListArray.from_arrays(offsets, keys[np.argsort(owner, kind="stable")].view(np.int64))
 
 
 def _occurrences(edits: int, min_chars: int):
@@ -136,10 +201,15 @@ def _occurrences(edits: int, min_chars: int):
                 new[np.unique(lines.line, return_index=True)[1]] = True
                 new &= (lines.ends - lines.starts >= min_chars) & ~np.isin(lines.line, seen)
                 seen = np.union1d(seen, lines.line[new])
-                own, probes = segment_keys(lines, new, edits)
+                short, long = np.flatnonzero(new & ~lines.long), np.flatnonzero(new & lines.long)
+                own, probes = word_segment_keys(lines, long, edits)
+                for found, keys in zip((own, probes), segment_keys(lines, short, edits)):
+                    found.append((np.repeat(short, keys.shape[1]), keys.ravel()))
+                apart = np.where(lines.long, 2 * allowed_edits(lines.n_words, edits), 4 * edits)
                 yield pa.record_batch({"doc_id": ids[lines.text], "line_no": lines.number.astype(np.int32),
                                        "line": lines.line.view(np.int64), "sketch": lines.sketch.view(np.int64),
-                                       "own": _lists(own, new), "probes": _lists(probes, new)})
+                                       "apart": apart.astype(np.int32), "own": _lists(len(new), own),
+                                       "probes": _lists(len(new), probes)})
     return run
 
 
@@ -148,7 +218,23 @@ def _line_texts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for text, wanted in zip(batch.column(0), batch.column(1).to_pylist()):
             lines = text.as_py().split("\n")
             yield pa.record_batch({"line": pa.array([w["line"] for w in wanted], pa.int64()),
-                                   "content": [lines[w["line_no"]].strip() for w in wanted]})
+                                   "content": [lines[w["line_no"]].strip(BLANKS) for w in wanted]})
+
+
+def near_pairs(left: list[str], right: list[str], edits: int = MAX_EDITS) -> np.ndarray:
+    """Whether the lines ``left`` and ``right`` are near repeats, pair by pair.
+    A long line is none of a short one."""
+    lines, n = Lines([*left, *right]), len(left)
+    long = lines.long[:n] & lines.long[n:]
+    limit = np.where(long, allowed_edits(np.minimum(lines.n_words[:n], lines.n_words[n:]), edits), edits)
+    symbols = [(lines.words[f : f + w] >> np.uint64(33)) if is_long else lines.chars[a:b] for is_long, f, w, a, b in
+               zip(np.tile(long, 2), lines.first_word, lines.n_words, lines.starts, lines.ends)]
+    near = np.zeros(n, bool)
+    for most in np.unique(limit):
+        chosen = np.flatnonzero((limit == most) & (lines.long[:n] == lines.long[n:]))
+        if len(chosen):
+            near[chosen] = symbols_within_edits([(symbols[k], symbols[n + k]) for k in chosen], int(most))
+    return near
 
 
 def _verify(edits: int):
@@ -157,17 +243,19 @@ def _verify(edits: int):
             frame = frame.iloc[np.argsort(frame["text_a"].map(len), kind="stable")]
             for at in range(0, len(frame), 256):
                 part = frame.iloc[at : at + 256]
-                yield part.loc[within_edits(list(zip(part["text_a"], part["text_b"])), edits), ["a", "b"]]
+                yield part.loc[near_pairs(part["text_a"].tolist(), part["text_b"].tolist(), edits), ["a", "b"]]
     return run
 
 
 def similar_lines(docs: DataFrame, found: DataFrame, first: DataFrame, edits: int = MAX_EDITS) -> DataFrame:
-    """Pairs (a, b) of hashes of different lines within ``edits`` of each other.
+    """Pairs (a, b) of hashes of different lines that are near repeats of each other.
     ``found`` has the lines with their keys, ``first`` the first doc_id and
     line_no of each line hash."""
-    own = found.select(F.explode("own").alias("key"), F.col("line").alias("a"), F.col("sketch").alias("sketch_a"))
-    probes = found.select(F.explode("probes").alias("key"), F.col("line").alias("b"), F.col("sketch").alias("sketch_b"))
-    near = F.bit_count(F.col("sketch_a").bitwiseXOR(F.col("sketch_b"))) <= 4 * edits
+    own = found.select(F.explode("own").alias("key"), F.col("line").alias("a"), F.col("sketch").alias("sketch_a"),
+                       F.col("apart").alias("apart_a"))
+    probes = found.select(F.explode("probes").alias("key"), F.col("line").alias("b"), F.col("sketch").alias("sketch_b"),
+                          F.col("apart").alias("apart_b"))
+    near = F.bit_count(F.col("sketch_a").bitwiseXOR(F.col("sketch_b"))) <= F.least("apart_a", "apart_b")
     pairs = materialize(own.join(probes, "key").where((F.col("a") != F.col("b")) & near)
                         .select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct())
     lines = pairs.select(F.explode(F.array("a", "b")).alias("line")).distinct()
@@ -190,7 +278,7 @@ def repeated_lines(docs: DataFrame, edits: int = MAX_EDITS, min_chars: int = MIN
     docs = docs.where("doc_id IS NOT NULL AND text IS NOT NULL")
     found = materialize(docs.select("doc_id", "text").mapInArrow(
         _occurrences(edits, min_chars),
-        "doc_id long, line_no int, line long, sketch long, own array<long>, probes array<long>"))
+        "doc_id long, line_no int, line long, sketch long, apart int, own array<long>, probes array<long>"))
     place = F.struct("doc_id", "line_no")
     first = materialize(found.groupBy("line").agg(F.min(place).alias("first")))
     pairs = similar_lines(docs, found, first.select("line", "first.*"), edits)
@@ -201,6 +289,16 @@ def repeated_lines(docs: DataFrame, edits: int = MAX_EDITS, min_chars: int = MIN
             .select("doc_id", "line_no", F.col("origin.doc_id").alias("first_doc_id")))
 
 
+@F.pandas_udf(StringType())
+def _without_lines(texts: pd.Series, repeats: pd.Series) -> pd.Series:
+    """Each text without those of its repeated lines that are to be cut; null where none repeats."""
+    def rest(text: str, numbers) -> str:
+        numbers = set(numbers)
+        return "\n".join(line for i, line in enumerate(text.split("\n"))
+                         if i not in numbers or not re.search(CUT_LINES, line.strip(BLANKS)))
+    return pd.Series([None if numbers is None else rest(text, numbers) for text, numbers in zip(texts, repeats)], dtype=object)
+
+
 def drop_repeated_lines(docs: DataFrame, edits: int = MAX_EDITS, min_chars: int = MIN_CHARS) -> DataFrame:
     """``docs`` without its repeated lines, n_chars set anew where it exists.
 
@@ -211,9 +309,7 @@ def drop_repeated_lines(docs: DataFrame, edits: int = MAX_EDITS, min_chars: int
     repeated lines stay as they are.
     """
     repeats = repeated_lines(docs, edits, min_chars).groupBy("doc_id").agg(F.collect_set("line_no").alias("_repeats"))
-    kept = F.array_join(F.filter(F.split("text", "\n", -1), lambda line, i: ~(
-        F.array_contains("_repeats", i) & F.regexp_replace(line, r"^[\s\xA0]+|[\s\xA0]+$", "").rlike(CUT_LINES))), "\n")
-    joined = docs.join(repeats, "doc_id", "left").withColumn("_repeats", F.when(F.col("_repeats").isNotNull(), kept))
+    joined = docs.join(repeats, "doc_id", "left").withColumn("_repeats", _without_lines("text", "_repeats"))
     own = F.col("_repeats").rlike(r"\S") & (F.length("_repeats") >= LEAST_OWN_SHARE * F.length("text"))
     joined = joined.where(F.col("_repeats").isNull() | own)
     if "n_chars" in docs.columns:
