@@ -21,7 +21,7 @@ from pyspark.sql.types import StringType
 
 from accessatlas.llm.common import documents, pick_documents
 from accessatlas.llm.text_hash import SubstringHashes, code_points, mix
-from accessatlas.sources.store import materialize
+from accessatlas.sources.store import discard, materialize
 
 #: Characters in which near repeats of fewer than ``LONG_WORDS`` words differ at most.
 #: Longer lines may differ in as many words, or in one for every ``LONG_WORDS`` of the
@@ -247,10 +247,14 @@ def _verify(edits: int):
     return run
 
 
-def similar_lines(docs: DataFrame, found: DataFrame, first: DataFrame, edits: int = MAX_EDITS) -> DataFrame:
-    """Pairs (a, b) of hashes of different lines that are near repeats of each other.
-    ``found`` has the lines with their keys, ``first`` the first doc_id and
-    line_no of each line hash."""
+def earlier_similar_lines(docs: DataFrame, found: DataFrame, first: DataFrame, edits: int = MAX_EDITS) -> DataFrame:
+    """``line`` hashes with ``similar``, the first place of the earliest line that is
+    nearly equal and stands before. ``found`` has the lines with their keys,
+    ``first`` the first place of each line hash.
+
+    Each line is compared with the earliest one that shares a segment with it,
+    which settles most copies; only the others are compared with the rest.
+    """
     own = found.select(F.explode("own").alias("key"), F.col("line").alias("a"), F.col("sketch").alias("sketch_a"),
                        F.col("apart").alias("apart_a"))
     probes = found.select(F.explode("probes").alias("key"), F.col("line").alias("b"), F.col("sketch").alias("sketch_b"),
@@ -258,14 +262,25 @@ def similar_lines(docs: DataFrame, found: DataFrame, first: DataFrame, edits: in
     near = F.bit_count(F.col("sketch_a").bitwiseXOR(F.col("sketch_b"))) <= F.least("apart_a", "apart_b")
     pairs = materialize(own.join(probes, "key").where((F.col("a") != F.col("b")) & near)
                         .select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct())
-    lines = pairs.select(F.explode(F.array("a", "b")).alias("line")).distinct()
-    wanted = materialize(first.join(lines, "line").groupBy("doc_id")
-                         .agg(F.collect_list(F.struct("line", "line_no")).alias("wanted")))
+    lines = materialize(first.join(pairs.select(F.explode(F.array("a", "b")).alias("line")).distinct(), "line"))
+    wanted = materialize(lines.groupBy("first.doc_id").agg(F.collect_list(F.struct("line", "first.line_no")).alias("wanted")))
     texts = materialize(pick_documents(docs.select("doc_id", "text"), wanted).select("text", "wanted")
                         .mapInArrow(_line_texts, "line long, content string"))
-    return (pairs.join(texts.select(F.col("line").alias("a"), F.col("content").alias("text_a")), "a")
-            .join(texts.select(F.col("line").alias("b"), F.col("content").alias("text_b")), "b")
-            .mapInPandas(_verify(edits), "a long, b long"))
+    place_a, place_b = (lines.select(F.col("line").alias(x), F.col("first").alias(f"first_{x}")) for x in "ab")
+    a, b = F.struct(F.col("first_a").alias("first"), F.col("a").alias("line")), F.struct(F.col("first_b").alias("first"), F.col("b").alias("line"))
+    ordered = materialize(pairs.join(place_a, "a").join(place_b, "b")
+                          .select(F.least(a, b).alias("a"), F.greatest(a, b)["line"].alias("b")))
+
+    def verified(candidates: DataFrame) -> DataFrame:
+        return materialize(candidates.select("a.line", "b").withColumnRenamed("line", "a")
+                           .join(texts.select(F.col("line").alias("a"), F.col("content").alias("text_a")), "a")
+                           .join(texts.select(F.col("line").alias("b"), F.col("content").alias("text_b")), "b")
+                           .mapInPandas(_verify(edits), "a long, b long"))
+
+    settled = verified(ordered.groupBy("b").agg(F.min("a").alias("a")))
+    others = verified(ordered.join(settled.select("b"), "b", "left_anti"))
+    discard(pairs, wanted, texts, ordered)
+    return (settled.union(others).join(place_a, "a").groupBy(F.col("b").alias("line")).agg(F.min("first_a").alias("similar")))
 
 
 def repeated_lines(docs: DataFrame, edits: int = MAX_EDITS, min_chars: int = MIN_CHARS) -> DataFrame:
@@ -281,9 +296,7 @@ def repeated_lines(docs: DataFrame, edits: int = MAX_EDITS, min_chars: int = MIN
         "doc_id long, line_no int, line long, sketch long, apart int, own array<long>, probes array<long>"))
     place = F.struct("doc_id", "line_no")
     first = materialize(found.groupBy("line").agg(F.min(place).alias("first")))
-    pairs = similar_lines(docs, found, first.select("line", "first.*"), edits)
-    both = pairs.union(pairs.select("b", "a")).join(first.withColumnRenamed("first", "first_b"), F.col("b") == F.col("line"))
-    earliest = both.groupBy("a").agg(F.min("first_b").alias("similar")).withColumnRenamed("a", "line")
+    earliest = earlier_similar_lines(docs, found, first, edits)
     origin = first.join(earliest, "line", "left").select("line", F.least("first", "similar").alias("origin"))
     return (found.select("doc_id", "line_no", "line").join(origin, "line").where(F.col("origin") < place)
             .select("doc_id", "line_no", F.col("origin.doc_id").alias("first_doc_id")))
