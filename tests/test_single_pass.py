@@ -19,3 +19,15 @@ def test_days_of_paths_are_told_without_spreading_routes(spark):
     days = paths.path_days(by_workspace, by_item, scope)
     assert "Inner" not in plan_of(days)
     assert sorted(r.snapshot_date for r in days.collect()) == ["d1", "d3"]
+
+
+def test_changes_are_counted_once_for_their_day_and_all_windows(spark):
+    calendar = spark.createDataFrame([("2026-05-01",), ("2026-05-05",), ("2026-05-20",)], "snapshot_date string")
+    # Two grants on the 1st, and a grant and a revocation on the 5th.
+    changes = spark.range(4).select(
+        F.when(F.col("id") < 2, "2026-05-01").otherwise("2026-05-05").alias("snapshot_date"),
+        F.when(F.col("id") < 3, "Granted").otherwise("Revoked").alias("change_type"))
+    found = kpis.change_kpis(calendar, changes)
+    assert plan_of(found).count("Range (") == 1
+    assert {tuple(r) for r in found.collect()} == {
+        ("2026-05-01", 2, 2, 0, 0, 0, 2, 0, 2), ("2026-05-05", 2, 1, 1, 0, 0, 3, 1, 3), ("2026-05-20", 0, 0, 0, 0, 0, 0, 0, 3)}
