@@ -41,6 +41,12 @@ def test_paths_are_not_shuffled_after_they_are_spread_over_items(model):
     assert model.access_paths.count() == 7
 
 
+def test_summary_of_some_people_spreads_their_routes_only(model, spark):
+    people = spark.createDataFrame([(DAY, "u1")], "snapshot_date string, principal_id string")
+    whole = model.fact_access_summary.where("principal_id = 'u1'")
+    assert sorted(model.summary_of(people).collect()) == sorted(whole.collect()) and whole.count() == 2
+
+
 def test_summary_merges_routes_of_workspace_and_item(model):
     found = {(r.principal_id, r.item_id): (r.path_count, r.max_permission_level, r.is_direct, r.primary_access_path)
              for r in model.fact_access_summary.collect()}

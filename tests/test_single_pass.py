@@ -31,3 +31,14 @@ def test_changes_are_counted_once_for_their_day_and_all_windows(spark):
     assert plan_of(found).count("Range (") == 1
     assert {tuple(r) for r in found.collect()} == {
         ("2026-05-01", 2, 2, 0, 0, 0, 2, 0, 2), ("2026-05-05", 2, 1, 1, 0, 0, 3, 1, 3), ("2026-05-20", 0, 0, 0, 0, 0, 0, 0, 3)}
+
+
+def test_validation_reads_the_summary_once(spark):
+    people = spark.createDataFrame([("d", "u", "u@x", "User", True)],
+                                   "snapshot_date string, principal_id string, upn string, principal_type string, is_resolved boolean")
+    listed = spark.createDataFrame([("d", "U", "1"), ("d", "U", "7")], "snapshot_date string, principal_id string, entity_id string")
+    summary = spark.range(3).select(F.lit("d").alias("snapshot_date"), F.lit("u").alias("principal_id"), F.col("id").cast("string").alias("item_id"))
+    found = validation.fact_validation(people, listed.withColumn("landed_at", F.lit("2026-05-01").cast("timestamp")), summary)
+    assert plan_of(found).count("Range (") == 1
+    row = found.first()
+    assert (row.api_item_count, row.model_item_count, row.matched_count, row.coverage_pct) == (2, 3, 1, 50.0)
