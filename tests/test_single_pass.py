@@ -33,6 +33,16 @@ def test_changes_are_counted_once_for_their_day_and_all_windows(spark):
         ("2026-05-01", 2, 2, 0, 0, 0, 2, 0, 2), ("2026-05-05", 2, 1, 1, 0, 0, 3, 1, 3), ("2026-05-20", 0, 0, 0, 0, 0, 0, 0, 3)}
 
 
+def test_reach_of_a_workspace_shuffles_no_sketches(spark):
+    rows = spark.range(600).select((F.col("id") % 2).cast("string").alias("snapshot_date"), (F.col("id") % 3).cast("string").alias("workspace_id"),
+                                   (F.col("id") % 60).cast("string").alias("principal_id"))
+    found = panes.approx_reach_per_workspace(rows)
+    plan = found._jdf.queryExecution().executedPlan().toString()
+    final, partial = plan.index("approx_count_distinct"), plan.index("partial_approx_count_distinct")
+    assert "Exchange" not in plan[final:partial]
+    assert all(abs(r.approx_principals - 10) <= 1 and r.approx_paths == 100 for r in found.collect())
+
+
 def test_validation_reads_the_summary_once(spark):
     people = spark.createDataFrame([("d", "u", "u@x", "User", True)],
                                    "snapshot_date string, principal_id string, upn string, principal_type string, is_resolved boolean")
