@@ -38,3 +38,20 @@ def test_keep_first_orders_nulls_last(spark):
     df = spark.createDataFrame(rows, "k string, o string, r string")
     got = {r.k: (r.o, r.r) for r in keep_first(df, ["k"], [(F.col("o"), True)], ["k", "o", "r"]).collect()}
     assert got == {"a": ("b", "y"), "c": (None, None)}
+
+
+def test_wide_rows_are_shuffled_once(spark):
+    """Made-up landings: the second of day 1 counts, its copy does not."""
+    first, second = dt.datetime(2026, 5, 1, 8, 0), dt.datetime(2026, 5, 1, 9, 0)
+    rows = [("a", "old", "2026-05-01", first), ("A", "new", "2026-05-01", second), ("A", "new", "2026-05-01", second),
+            ("a", "other", "2026-05-02", first), (None, "no key", "2026-05-01", first), ("", "blank", "2026-05-01", first),
+            ("b", "never landed", "2026-05-01", None)]
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")  # as with a table too large to be sent around
+    try:
+        latest = latest_landing(spark.createDataFrame(rows, DDL), F.lower("k"), ["v", "landed_at", "snapshot_date"])
+        plan = latest._jdf.queryExecution().executedPlan().toString()
+        assert plan.count("Exchange hashpartitioning") == 2  # the rows, and the landing times alone
+        assert sorted(r.v for r in latest.collect()) == ["blank", "new", "no key", "other"]
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
