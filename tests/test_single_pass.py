@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import functions as F
 
-from accessatlas.operators import kpis, panes, paths, validation
+from accessatlas.operators import kpis, panes, paths, reviews, validation
 
 
 def plan_of(df) -> str:
@@ -52,3 +52,17 @@ def test_validation_reads_the_summary_once(spark):
     assert plan_of(found).count("Range (") == 1
     row = found.first()
     assert (row.api_item_count, row.model_item_count, row.matched_count, row.coverage_pct) == (2, 3, 1, 50.0)
+
+
+def test_drilldown_brings_paths_together_once(spark):
+    """Made-up paths: u reaches both types of workspace w, and a workspace without an id; v reaches one item twice."""
+    paths_found = spark.createDataFrame(
+        [("d", "w", "Report", "1", "u", True), ("d", "w", "Report", "2", "u", False), ("d", "w", "Notebook", "3", "u", False),
+         ("d", None, "Report", "4", "u", False), ("d", "w", "Report", "1", "v", False), ("d", "w", "Report", "1", "v", True)],
+        "snapshot_date string, workspace_id string, item_type string, item_id string, principal_id string, is_risk boolean")
+    found = reviews.workspace_drilldown(paths_found)
+    assert plan_of(found).count("Expand") == 1 and "distinct" not in plan_of(found)
+    assert {tuple(r)[1:] for r in found.collect()} == {
+        (0, "w", "Report", "1", 3, 2, 2), (0, "w", "Report", "2", 1, 1, 0), (0, "w", "Notebook", "3", 1, 1, 0), (0, None, "Report", "4", 1, 1, 0),
+        (1, "w", "Report", None, 4, 2, 2), (1, "w", "Notebook", None, 1, 1, 0), (1, None, "Report", None, 1, 1, 0),
+        (2, "w", None, None, 5, 2, 2), (2, None, None, None, 1, 1, 0), (3, None, None, None, 6, 2, 2)}
