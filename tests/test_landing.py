@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import re
 
 from pyspark.sql import functions as F
 
@@ -55,3 +56,11 @@ def test_wide_rows_are_shuffled_once(spark):
         assert sorted(r.v for r in latest.collect()) == ["blank", "new", "no key", "other"]
     finally:
         spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+
+
+def test_keep_first_carries_each_column_once(spark):
+    rows = spark.createDataFrame([("a", 2, "x"), ("a", 3, "y")], "k string, o int, r string")
+    first = keep_first(rows, ["k"], [(F.col("o"), False)], ["k", "o", "r"])
+    packed = re.search(r"min\((.*?)\) AS _first", first._jdf.queryExecution().optimizedPlan().toString()).group(1)
+    assert len(re.findall(r", r#\d+", packed)) == 1
+    assert [tuple(r) for r in first.collect()] == [("a", 3, "y")]
