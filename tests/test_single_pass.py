@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import functions as F
 
-from accessatlas.operators import kpis, panes, paths, reviews, validation
+from accessatlas.operators import extraction, kpis, panes, paths, reviews, validation
 
 
 def plan_of(df) -> str:
@@ -66,3 +68,14 @@ def test_drilldown_brings_paths_together_once(spark):
         (0, "w", "Report", "1", 3, 2, 2), (0, "w", "Report", "2", 1, 1, 0), (0, "w", "Notebook", "3", 1, 1, 0), (0, None, "Report", "4", 1, 1, 0),
         (1, "w", "Report", None, 4, 2, 2), (1, "w", "Notebook", None, 1, 1, 0), (1, None, "Report", None, 1, 1, 0),
         (2, "w", None, None, 5, 2, 2), (2, None, None, None, 1, 1, 0), (3, None, None, None, 6, 2, 2)}
+
+
+def test_referenced_users_are_read_without_shuffling_payloads(spark):
+    """Made-up scans: the later landing counts, with its users at any depth."""
+    scans = spark.createDataFrame(
+        [("d", "2026-05-01 08:00:00", '{"id":"W","users":[{"graphId":"old"}]}'),
+         ("d", "2026-05-01 09:00:00", '{"id":"w","users":[{"graphId":"a"}],"reports":[{"id":"1","users":[{"graphId":"b"}]}]}')],
+        "snapshot_date string, at string, payload string").withColumn("landed_at", F.to_timestamp("at"))
+    found = extraction.scan_user_refs(scans)
+    assert not re.search(r"Aggregate \[[^\n]*, payload#", plan_of(found))
+    assert sorted(r.u.graphId for r in found.collect()) == ["a", "b"]
