@@ -4,8 +4,10 @@ The global order of shingle hashes is cut into fragments (vertical
 partitions). Two sets that are similar enough differ in fewer shingles than
 there are fragments, so at least one fragment of theirs is identical: equal
 fragments are the candidates, whatever shingles are frequent. Neighbouring
-fragments form regions: in at least one region, two similar sets differ in
-fewer shingles than it has fragments, which small sketches of the region tell.
+fragments form regions: in at least one region, two similar sets differ in no
+more than its share of shingles, which small sketches of the region tell, and so
+agree in several fragments. Each set can leave out all but one of that many, those
+that most documents have: the common passages of a corpus make few candidates.
 Candidates are verified by counting the overlap in each fragment separately and
 summing the counts per pair.
 """
@@ -31,6 +33,9 @@ OVERLAP_FRAGMENTS = 4
 SKETCH_BITS = 512
 #: Most fragments in a region, few enough for its sketch to tell sets apart.
 REGION_FRAGMENTS = 128
+#: Fragments beyond those that must be there, as a share of the shingles that may differ.
+#: Each lets a set leave out one more common fragment.
+SPARE_SHARE = 0.15
 #: Documents whose profiles a task holds at a time.
 PROFILED_ROWS = 250
 
@@ -46,18 +51,20 @@ def _fragment_cuts(size_class: int, similarity: float) -> tuple[int, np.ndarray]
     and the cuts of the hash range into more fragments than that."""
     largest = math.ceil(max(CLASS_RATIO, 1 / similarity) ** (size_class + 1) + 1e-6)
     differ = math.floor(2 * largest * (1 - similarity) / (1 + similarity) + 1e-9)
-    count = differ + 1 + math.ceil(differ / 20)
+    count = differ + 1 + math.ceil(differ * SPARE_SHARE)
     cuts = np.array([(k << 64) // count for k in range(1, count)], np.uint64)
     return differ, cuts
 
 
-def fragment_regions(shingles: np.ndarray, similarity: float) -> list[tuple[int, np.ndarray, np.ndarray]]:
-    """Regions of one set: number of fragments, sketch, hashes of the fragments.
+def fragment_regions(shingles: np.ndarray, similarity: float) -> list[tuple[int, int, np.ndarray, np.ndarray]]:
+    """Regions of one set: most shingles in which a similar set differs there,
+    number of fragments to spare, sketch, hashes of the fragments.
 
     They are given for the set's own size class and for the next one where a
-    similar set can be that large. Two similar sets agree in at least
-    (fragments - differences) fragments. Empty fragments are left out unless
-    the set has as many of them as that.
+    similar set can be that large. In one region at least, two similar sets agree
+    in (fragments - differences) fragments. All but one of that many can be spared
+    if every set spares the last ones in the same order. Empty fragments are the
+    last, by their place, and are left out here; the rest are still to be spared.
     """
     n = len(shingles)
     sums = np.concatenate([np.zeros(1, np.uint64), np.cumsum(mix(shingles))])
@@ -69,12 +76,14 @@ def fragment_regions(shingles: np.ndarray, similarity: float) -> list[tuple[int,
         place = np.arange(count, dtype=np.uint64) + np.uint64(size_class << 40)
         signature = mix(mix(place) + sums[edges[1:]] - sums[edges[:-1]])
         kept = edges[1:] > edges[:-1]
-        if count - np.count_nonzero(kept) >= count - differ:
-            kept[:] = True
         regions = math.ceil(count / REGION_FRAGMENTS)
         for k in range(regions):
             lo, hi = k * count // regions, (k + 1) * count // regions
-            out.append((hi - lo, parity_sketch(shingles[edges[lo] : edges[hi]]), signature[lo:hi][kept[lo:hi]]))
+            differ_here = differ * (hi - lo) // count
+            spare, empty = hi - lo - differ_here - 1, lo + np.flatnonzero(~kept[lo:hi])
+            kept[empty[spare:]] = True
+            out.append((differ_here, max(spare - len(empty), 0), parity_sketch(shingles[edges[lo] : edges[hi]]),
+                        signature[lo:hi][kept[lo:hi]]))
     return out
 
 
@@ -87,7 +96,7 @@ def parity_sketch(shingles: np.ndarray) -> np.ndarray:
 
 def _profiles(size: int, similarity: float):
     """One row per region of a document; one without shingles has one empty region."""
-    nothing = [(0, parity_sketch(np.empty(0, np.uint64)), np.empty(0, np.uint64))]
+    nothing = [(0, 0, parity_sketch(np.empty(0, np.uint64)), np.empty(0, np.uint64))]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -98,15 +107,16 @@ def _profiles(size: int, similarity: float):
                     s = shingle_set(text.as_py(), size)
                     set_hash = int(mix(s).sum().astype(np.int64))
                     regions = fragment_regions(s, similarity) if len(s) else nothing
-                    rows += [(doc_id, len(s), set_hash, k, fragments, sketch, signatures.view(np.int64))
-                             for k, (fragments, sketch, signatures) in enumerate(regions)]
-                doc_ids, n_shingles, set_hashes, numbers, fragments, sketches, signatures = zip(*rows)
+                    rows += [(doc_id, len(s), set_hash, k, differ, spare, sketch, signatures.view(np.int64))
+                             for k, (differ, spare, sketch, signatures) in enumerate(regions)]
+                doc_ids, n_shingles, set_hashes, numbers, differ, spare, sketches, signatures = zip(*rows)
                 yield pa.record_batch({
                     "doc_id": pa.array(doc_ids, pa.int64()),
                     "n_shingles": pa.array(n_shingles, pa.int64()),
                     "set_hash": pa.array(set_hashes, pa.int64()),
                     "region": pa.array(numbers, pa.int32()),
-                    "fragments": pa.array(fragments, pa.int32()),
+                    "differ": pa.array(differ, pa.int32()),
+                    "spare": pa.array(spare, pa.int32()),
                     "sketch": pa.array(sketches, pa.list_(pa.int64())),
                     "signatures": pa.array(signatures, pa.list_(pa.int64())),
                 })
@@ -146,7 +156,7 @@ def _may_be_similar(x: str, y: str, percent: int) -> Column:
     n_x, n_y = F.col(f"{x}.n_shingles"), F.col(f"{y}.n_shingles")
     bits = sum((F.bit_count(F.col(f"{x}.sketch")[i].bitwiseXOR(F.col(f"{y}.sketch")[i]))
                 for i in range(SKETCH_BITS // 64)), F.lit(0))
-    return ((100 * F.least(n_x, n_y) >= percent * F.greatest(n_x, n_y)) & (bits < F.col(f"{x}.fragments"))
+    return ((100 * F.least(n_x, n_y) >= percent * F.greatest(n_x, n_y)) & (bits <= F.col(f"{x}.differ"))
             & (bits * (100 + percent) <= (100 - percent) * (n_x + n_y)))
 
 
@@ -157,6 +167,22 @@ def _pairs(joined: DataFrame) -> DataFrame:
                     F.col("p.n_shingles").alias("n_a"), F.col("q.n_shingles").alias("n_b")).distinct())
 
 
+def shared_fragments(originals: DataFrame) -> DataFrame:
+    """The regions of ``originals`` once per fragment that another document has too,
+    without the fragments that can be spared: of each region, the most frequent ones."""
+    # Counting and joining read one shuffle, as both use all of its columns and rows.
+    signatures = originals.select("doc", "region", F.explode("signatures").alias("signature")).repartition("signature")
+    shared = (signatures.where("signature is not null").groupBy("signature")
+              .agg(F.min("doc").alias("least"), F.max("doc").alias("most"), F.max("region").alias("region"),
+                   F.count("*").alias("frequency"))
+              .where("least < most and region >= 0").select("signature", "frequency"))
+    regions = originals.drop("signatures").dropDuplicates(["doc", "region"])
+    found = (signatures.join(shared, "signature").groupBy("doc", "region")
+             .agg(F.sort_array(F.collect_set(F.struct("frequency", "signature"))).alias("found")))
+    rare = F.expr("slice(found, 1, greatest(size(found) - spare, 0)).signature")
+    return found.join(regions, ["doc", "region"]).withColumn("signature", F.explode(rare))
+
+
 def near_duplicate_groups(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFrame:
     """One row per document: doc_id, n_shingles, component_id.
 
@@ -173,7 +199,7 @@ def near_duplicate_groups(docs: DataFrame, size: int = 5, percent: int = 80) ->
     docs = docs.select("doc_id", "text")
     profiles = materialize(docs.mapInArrow(
         _profiles(size, percent / 100),
-        "doc_id long, n_shingles long, set_hash long, region int, fragments int, sketch array<long>, "
+        "doc_id long, n_shingles long, set_hash long, region int, differ int, spare int, sketch array<long>, "
         "signatures array<long>"))
     same_set = ["n_shingles", "set_hash", "sketch"]
     first = profiles.where("region = 0").select("doc_id", *same_set)
@@ -184,15 +210,8 @@ def near_duplicate_groups(docs: DataFrame, size: int = 5, percent: int = 80) ->
     copies = members.where("doc_id <> doc").select("doc_id").distinct()
     originals = (profiles.where("doc_id is not null and region is not null")
                  .join(sent_if_small(copies), "doc_id", "left_anti").withColumnRenamed("doc_id", "doc"))
-    # Counting and joining read one shuffle, as both use all of its columns and rows.
-    signatures = originals.select("doc", "region", F.explode("signatures").alias("signature")).repartition("signature")
-    shared = (signatures.where("signature is not null").groupBy("signature")
-              .agg(F.min("doc").alias("least"), F.max("doc").alias("most"), F.max("region").alias("region"))
-              .where("least < most and region >= 0").select("signature"))
-    member = ["doc", "n_shingles", "fragments", "sketch"]
-    regions = originals.select(*member, "region").dropDuplicates(["doc", "region"])
-    sharing = materialize(signatures.join(shared, "signature").distinct()
-                          .join(regions, ["doc", "region"]).select("signature", *member))
+    member = ["doc", "n_shingles", "differ", "sketch"]
+    sharing = materialize(shared_fragments(originals).select("signature", *member))
     discard(profiles)
     # Most equal fragments are chance finds: keep documents with a likely partner.
     likely = materialize(sharing.alias("x").join(
